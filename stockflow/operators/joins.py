@@ -1,0 +1,30 @@
+"""Joins against a side that is usually small.
+
+A side is broadcast only after its row count has been measured and found
+under a bound; beyond the bound the join is left to Spark's shuffle join
+(with adaptive skew handling). The count is a cheap job on the small side
+only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a side is broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows,
+    otherwise unchanged."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with a side expected to be small, broadcasting it only
+    when its measured size allows."""
+    return big.join(bounded_broadcast(small, max_rows), on, how)
