@@ -9,6 +9,8 @@ or day instead of leaving it to one task.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,27 @@ def to_lake_rows(df: DataFrame) -> DataFrame:
     )
 
 
+# Floor on the size of a coalesced write partition. A partitioned write costs
+# per output file far more than per byte, so a small upload touching
+# thousands of day-warehouse directories must still be spread over all task
+# slots instead of being coalesced into one task; large writes are unaffected
+# because their partitions reach the advisory size first.
+WRITE_MIN_PARTITION_SIZE = "1KB"
+
+
+@contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str):
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def write_lake(df: DataFrame, path: str, mode: str = APPEND,
                partition_by: list[str] | None = None) -> int:
     """Write lake-shaped rows under ``path`` and return how many were written.
@@ -60,7 +83,9 @@ def write_lake(df: DataFrame, path: str, mode: str = APPEND,
     ``mode="append"`` adds files; ``mode="replace"`` overwrites exactly the
     partitions that receive rows (dynamic partition overwrite) and leaves all
     others untouched, which makes a rerun over the same whole days safe.
-    The count is observed during the write, so the input is read once.
+    Rows are rebalanced by the partition columns, so each directory gets few
+    files and adaptive execution splits a skewed directory over several
+    tasks. The count is observed during the write, so the input is read once.
     """
     partition_by = partition_by or schemas.LAKE_PARTITION_COLUMNS
     observation = Observation()
@@ -76,8 +101,16 @@ def write_lake(df: DataFrame, path: str, mode: str = APPEND,
         writer = writer.mode("append")
     else:
         raise ValueError(f"unknown lake write mode {mode!r}")
-    writer.parquet(path)
-    return int(observation.get.get("rows", 0))
+    spark = df.sparkSession
+    with _session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE):
+        writer.parquet(path)
+    try:
+        return int(observation.get.get("rows", 0))
+    except Exception:
+        # An input without partitions runs no task, so nothing is observed.
+        if df.isEmpty():
+            return 0
+        raise
 
 
 def partition_file_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -111,3 +144,20 @@ def compact_lake(spark: SparkSession, path: str, staging: str, min_files: int =
     affected.select(*schemas.LAKE_COLUMNS).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schemas.LAKE_SCHEMA).parquet(staging)
     return write_lake(staged, path, mode=REPLACE)
+
+
+def dedupe_lake(spark: SparkSession, path: str, staging: str) -> DataFrame:
+    """Rewrite the partitions that hold repeated rows without the copies.
+
+    Returns the copies report (one row per distinct lake row with the number
+    of times it occurred), taken before the rewrite and checkpointed. Only
+    partitions with a repeated row are rewritten, in one dynamic-overwrite
+    job, from a staged copy in the shared work folder.
+    """
+    lake = read_lake(spark, path)
+    report = lake.groupBy(*schemas.LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).checkpoint(eager=True)
+    repeated = report.where(F.col("copies") > 1).select("stock_date", "warehouse_id").distinct()
+    fixed = report.join(repeated, ["stock_date", "warehouse_id"], "left_semi").select(*schemas.LAKE_COLUMNS)
+    fixed.write.mode("overwrite").parquet(staging)
+    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(staging), path, mode=REPLACE)
+    return report
