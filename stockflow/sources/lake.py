@@ -161,3 +161,45 @@ def dedupe_lake(spark: SparkSession, path: str, staging: str) -> DataFrame:
     fixed.write.mode("overwrite").parquet(staging)
     write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(staging), path, mode=REPLACE)
     return report
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path).limit(0).collect()
+        return True
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return False
+        raise
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([("done",)], "state string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def append_once(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> None:
+    """Append lake-shaped ``rows`` so that repeating the call with the same
+    ``staging`` folder (say after a crash at any point) appends them once.
+
+    1. Unless already staged, the partitions the rows touch are staged whole:
+       their current lake rows plus the new ones.
+    2. Those partitions are overwritten from the stage (dynamic partition
+       overwrite, which is idempotent).
+    3. A commit marker is written; a call that finds it does nothing.
+
+    A replay after step 1 reuses the stage instead of re-reading the lake,
+    so rows already appended by an interrupted attempt are never added
+    again. The cost is rewriting the touched partitions. One writer at a
+    time per lake is assumed.
+    """
+    committed, staged, stage_rows = f"{staging}/committed", f"{staging}/staged", f"{staging}/rows"
+    if _exists(spark, committed):
+        return
+    if not _exists(spark, staged):
+        new = rows.select(*schemas.LAKE_COLUMNS)
+        touched = new.select(*schemas.LAKE_PARTITION_COLUMNS).distinct()
+        current = read_lake(spark, lake_path).join(touched, schemas.LAKE_PARTITION_COLUMNS, "left_semi")
+        current.unionByName(new).write.mode("overwrite").parquet(stage_rows)
+        _mark(spark, staged)
+    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(stage_rows), lake_path, mode=REPLACE)
+    _mark(spark, committed)
