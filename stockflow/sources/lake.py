@@ -177,14 +177,32 @@ def _mark(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([("done",)], "state string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def stage_append(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> None:
+    """Stage the partitions ``rows`` touch, whole: their current lake rows
+    plus the new ones. Does nothing if ``staging`` already holds a stage."""
+    if _exists(spark, f"{staging}/staged"):
+        return
+    new = rows.select(*schemas.LAKE_COLUMNS)
+    touched = new.select(*schemas.LAKE_PARTITION_COLUMNS).distinct()
+    current = read_lake(spark, lake_path).join(touched, schemas.LAKE_PARTITION_COLUMNS, "left_semi")
+    current.unionByName(new).write.mode("overwrite").parquet(f"{staging}/rows")
+    _mark(spark, f"{staging}/staged")
+
+
+def apply_stage(spark: SparkSession, lake_path: str, staging: str) -> None:
+    """Overwrite the staged partitions of the lake from the stage; repeating
+    it changes nothing."""
+    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(f"{staging}/rows"), lake_path, mode=REPLACE)
+
+
 def append_once(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> None:
     """Append lake-shaped ``rows`` so that repeating the call with the same
     ``staging`` folder (say after a crash at any point) appends them once.
 
-    1. Unless already staged, the partitions the rows touch are staged whole:
-       their current lake rows plus the new ones.
-    2. Those partitions are overwritten from the stage (dynamic partition
-       overwrite, which is idempotent).
+    1. Unless already staged, the partitions the rows touch are staged whole
+       (:func:`stage_append`).
+    2. Those partitions are overwritten from the stage (:func:`apply_stage`,
+       a dynamic partition overwrite, which is idempotent).
     3. A commit marker is written; a call that finds it does nothing.
 
     A replay after step 1 reuses the stage instead of re-reading the lake,
@@ -192,14 +210,8 @@ def append_once(spark: SparkSession, rows: DataFrame, lake_path: str, staging: s
     again. The cost is rewriting the touched partitions. One writer at a
     time per lake is assumed.
     """
-    committed, staged, stage_rows = f"{staging}/committed", f"{staging}/staged", f"{staging}/rows"
-    if _exists(spark, committed):
+    if _exists(spark, f"{staging}/committed"):
         return
-    if not _exists(spark, staged):
-        new = rows.select(*schemas.LAKE_COLUMNS)
-        touched = new.select(*schemas.LAKE_PARTITION_COLUMNS).distinct()
-        current = read_lake(spark, lake_path).join(touched, schemas.LAKE_PARTITION_COLUMNS, "left_semi")
-        current.unionByName(new).write.mode("overwrite").parquet(stage_rows)
-        _mark(spark, staged)
-    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(stage_rows), lake_path, mode=REPLACE)
-    _mark(spark, committed)
+    stage_append(spark, rows, lake_path, staging)
+    apply_stage(spark, lake_path, staging)
+    _mark(spark, f"{staging}/committed")
