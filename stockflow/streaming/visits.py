@@ -82,19 +82,19 @@ def new_events(updated: DataFrame) -> DataFrame:
 
 
 def _run_on_new_events(spark: SparkSession, source_path: str, log: BatchLog, checkpoint: str,
-                       transform, max_files_per_trigger: int | None, once: bool) -> None:
+                       transform, max_files_per_trigger: int | None, max_batches: int | None) -> None:
     events = stream_source(spark, source_path, schemas.VISIT_EVENT_SCHEMA, max_files_per_trigger)
     writer = earliest_copies(events).writeStream.outputMode("update").foreachBatch(
         log.sink(lambda batch, batch_id: transform(new_events(batch)))
     )
-    run(writer, checkpoint, once=once)
+    run(writer, checkpoint, max_batches=max_batches)
 
 
 def deduplicate_visits(spark: SparkSession, source_path: str, output_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, once: bool = False) -> None:
+                       max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
     """Write every event once, as its earliest-arriving copy."""
     _run_on_new_events(spark, source_path, BatchLog(output_path), checkpoint,
-                       lambda rows: rows, max_files_per_trigger, once)
+                       lambda rows: rows, max_files_per_trigger, max_batches)
 
 
 def read_deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
@@ -103,7 +103,7 @@ def read_deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
 
 def route_long_last_actions(spark: SparkSession, source_path: str, topic_path: str, checkpoint: str,
                             threshold_seconds: int = 600, max_files_per_trigger: int | None = None,
-                            once: bool = False) -> None:
+                            max_batches: int | None = None) -> None:
     """Publish each event whose last action lasted longer than the threshold
     to the long-last-action topic, once."""
 
@@ -111,7 +111,7 @@ def route_long_last_actions(spark: SparkSession, source_path: str, topic_path: s
         return rows.where(F.col("duration") > threshold_seconds).select(*LONG_ACTION_SCHEMA.fieldNames())
 
     _run_on_new_events(spark, source_path, BatchLog(topic_path), checkpoint, long_ones,
-                       max_files_per_trigger, once)
+                       max_files_per_trigger, max_batches)
 
 
 def read_long_last_actions(spark: SparkSession, topic_path: str) -> DataFrame:
@@ -125,7 +125,7 @@ def delay_micros(later: str, earlier: str) -> Column:
 
 def report_late_visits(spark: SparkSession, source_path: str, output_path: str, checkpoint: str,
                        late_after_us: int = LATE_AFTER_US, max_files_per_trigger: int | None = None,
-                       once: bool = False) -> None:
+                       max_batches: int | None = None) -> None:
     """Report events whose earliest copy arrived more than ``late_after_us``
     after the event happened."""
 
@@ -137,7 +137,7 @@ def report_late_visits(spark: SparkSession, source_path: str, output_path: str,
         )
 
     _run_on_new_events(spark, source_path, BatchLog(output_path), checkpoint, late_ones,
-                       max_files_per_trigger, once)
+                       max_files_per_trigger, max_batches)
 
 
 def read_late_visits(spark: SparkSession, output_path: str) -> DataFrame:
@@ -167,11 +167,11 @@ def visit_stats_contributions(rows: DataFrame, interval: dt.timedelta) -> DataFr
 
 def maintain_visit_stats(spark: SparkSession, source_path: str, stats_path: str, checkpoint: str,
                          interval: dt.timedelta = dt.timedelta(minutes=1),
-                         max_files_per_trigger: int | None = None, once: bool = False) -> None:
+                         max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
     """Add each new event's duration to its event-time interval and last
     action. Late events still count in their own interval."""
     _run_on_new_events(spark, source_path, BatchLog(stats_path), checkpoint,
-                       lambda rows: visit_stats_contributions(rows, interval), max_files_per_trigger, once)
+                       lambda rows: visit_stats_contributions(rows, interval), max_files_per_trigger, max_batches)
 
 
 def read_visit_stats(spark: SparkSession, stats_path: str) -> DataFrame:
@@ -182,7 +182,7 @@ def read_visit_stats(spark: SparkSession, stats_path: str) -> DataFrame:
 
 def estimate_daily_visitors(spark: SparkSession, source_path: str, output_path: str, checkpoint: str,
                             rsd: float = 0.01, max_files_per_trigger: int | None = None,
-                            once: bool = False) -> None:
+                            max_batches: int | None = None) -> None:
     """Keep a HyperLogLog estimate of distinct visitors per day of event time.
     Redelivered messages repeat a visitor and cannot change it."""
     events = stream_source(spark, source_path, schemas.VISIT_EVENT_SCHEMA, max_files_per_trigger)
@@ -192,7 +192,7 @@ def estimate_daily_visitors(spark: SparkSession, source_path: str, output_path:
         .agg(F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_estimate"))
     )
     log = BatchLog(output_path)
-    run(estimates.writeStream.outputMode("update").foreachBatch(log.sink(lambda b, _: b)), checkpoint, once=once)
+    run(estimates.writeStream.outputMode("update").foreachBatch(log.sink(lambda b, _: b)), checkpoint, max_batches=max_batches)
 
 
 def read_daily_visitors(spark: SparkSession, output_path: str) -> DataFrame:
@@ -206,7 +206,7 @@ def normalized_action() -> Column:
 
 def route_abandoned_carts(spark: SparkSession, source_path: str, topic_path: str, checkpoint: str,
                           session_gap: str = "30 minutes", lateness: str = "1 hour",
-                          max_files_per_trigger: int | None = None, once: bool = False) -> None:
+                          max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
     """Publish visits that ended with items in the shopping cart.
 
     A visit is a session of one visitor's events with no gap longer than
@@ -236,7 +236,7 @@ def route_abandoned_carts(spark: SparkSession, source_path: str, topic_path: str
         "messages",
     )
     log = BatchLog(topic_path)
-    run(carts.writeStream.outputMode("append").foreachBatch(log.sink(lambda b, _: b)), checkpoint, once=once)
+    run(carts.writeStream.outputMode("append").foreachBatch(log.sink(lambda b, _: b)), checkpoint, max_batches=max_batches)
 
 
 def read_abandoned_carts(spark: SparkSession, topic_path: str) -> DataFrame:
