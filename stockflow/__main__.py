@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     report = sub.add_parser("report", help="run a report over a folder of tables")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
-    report.add_argument("--out", help="write the report here as Parquet instead of printing it")
+    report.add_argument("--out", help="write the report to this new folder as Parquet instead of printing it")
     return parser
 
 
@@ -90,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "report":
         frame = getattr(reports, args.name)(spark, args.tables)
         if args.out:
-            frame.write.mode("overwrite").parquet(args.out)
+            frame.write.parquet(args.out)
         else:
             frame.show(50, truncate=False)
     spark.stop()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import schemas
+from stockflow.sources.markers import read_marker, unique_folder, write_marker
 
 APPEND = "append"
 REPLACE = "replace"
@@ -127,8 +128,9 @@ def compact_lake(spark: SparkSession, path: str, staging: str, min_files: int =
     """Rewrite each partition holding ``min_files`` or more files as few files.
 
     Rows are unchanged, repeats included, and stay in their own partition.
-    The rows of the affected partitions are first copied to ``staging`` (in
-    the shared work folder), so the rewrite never reads the files it replaces;
+    The rows of the affected partitions are first copied to ``staging`` (a
+    new folder in the shared work folder), so the rewrite never reads the
+    files it replaces;
     the replacement is one dynamic-overwrite job whose commit swaps each
     partition's directory in turn. Returns the number of rows rewritten.
     """
@@ -141,7 +143,7 @@ def compact_lake(spark: SparkSession, path: str, staging: str, min_files: int =
         .select("stock_date", "warehouse_id")
     )
     affected = lake.join(crowded, ["stock_date", "warehouse_id"], "left_semi")
-    affected.select(*schemas.LAKE_COLUMNS).write.mode("overwrite").parquet(staging)
+    affected.select(*schemas.LAKE_COLUMNS).write.parquet(staging)
     staged = spark.read.schema(schemas.LAKE_SCHEMA).parquet(staging)
     return write_lake(staged, path, mode=REPLACE)
 
@@ -152,47 +154,39 @@ def dedupe_lake(spark: SparkSession, path: str, staging: str) -> DataFrame:
     Returns the copies report (one row per distinct lake row with the number
     of times it occurred), taken before the rewrite and checkpointed. Only
     partitions with a repeated row are rewritten, in one dynamic-overwrite
-    job, from a staged copy in the shared work folder.
+    job, from a staged copy in ``staging`` (a new folder in the shared work
+    folder).
     """
     lake = read_lake(spark, path)
     report = lake.groupBy(*schemas.LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).checkpoint(eager=True)
     repeated = report.where(F.col("copies") > 1).select("stock_date", "warehouse_id").distinct()
     fixed = report.join(repeated, ["stock_date", "warehouse_id"], "left_semi").select(*schemas.LAKE_COLUMNS)
-    fixed.write.mode("overwrite").parquet(staging)
+    fixed.write.parquet(staging)
     write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(staging), path, mode=REPLACE)
     return report
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).limit(0).collect()
-        return True
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return False
-        raise
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([("done",)], "state string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def stage_append(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> None:
+def stage_append(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> str:
     """Stage the partitions ``rows`` touch, whole: their current lake rows
-    plus the new ones. Does nothing if ``staging`` already holds a stage."""
-    if _exists(spark, f"{staging}/staged"):
-        return
+    plus the new ones, in a new folder under ``staging``. Returns the staged
+    folder; if ``staging`` already holds a completed stage, that one is
+    returned and nothing is written."""
+    staged = read_marker(spark, f"{staging}/staged")
+    if staged is not None:
+        return staged
     new = rows.select(*schemas.LAKE_COLUMNS)
     touched = new.select(*schemas.LAKE_PARTITION_COLUMNS).distinct()
     current = read_lake(spark, lake_path).join(touched, schemas.LAKE_PARTITION_COLUMNS, "left_semi")
-    current.unionByName(new).write.mode("overwrite").parquet(f"{staging}/rows")
-    _mark(spark, f"{staging}/staged")
+    folder = unique_folder(f"{staging}/rows")
+    current.unionByName(new).write.parquet(folder)
+    write_marker(spark, f"{staging}/staged", folder)
+    return folder
 
 
-def apply_stage(spark: SparkSession, lake_path: str, staging: str) -> None:
-    """Overwrite the staged partitions of the lake from the stage; repeating
-    it changes nothing."""
-    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(f"{staging}/rows"), lake_path, mode=REPLACE)
+def apply_stage(spark: SparkSession, lake_path: str, staged: str) -> None:
+    """Overwrite the staged partitions of the lake from the staged folder;
+    repeating it changes nothing."""
+    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(staged), lake_path, mode=REPLACE)
 
 
 def append_once(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> None:
@@ -210,8 +204,8 @@ def append_once(spark: SparkSession, rows: DataFrame, lake_path: str, staging: s
     again. The cost is rewriting the touched partitions. One writer at a
     time per lake is assumed.
     """
-    if _exists(spark, f"{staging}/committed"):
+    if read_marker(spark, f"{staging}/committed") is not None:
         return
-    stage_append(spark, rows, lake_path, staging)
-    apply_stage(spark, lake_path, staging)
-    _mark(spark, f"{staging}/committed")
+    staged = stage_append(spark, rows, lake_path, staging)
+    apply_stage(spark, lake_path, staged)
+    write_marker(spark, f"{staging}/committed", staged)

@@ -97,7 +97,7 @@ def test_append_once_replay_after_staging_reuses_the_stage(spark, tmp_path):
     batch = rows.where(F.col("id") == 2)
     # An attempt that staged and overwrote the lake but stopped before its
     # commit marker, then the replay.
-    stage_append(spark, batch, lake, staging)
-    apply_stage(spark, lake, staging)
+    staged = stage_append(spark, batch, lake, staging)
+    apply_stage(spark, lake, staged)
     append_once(spark, batch, lake, staging)
     assert sorted(r["id"] for r in read_lake(spark, lake).collect()) == [1, 2]
