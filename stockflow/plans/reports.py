@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import approx, duplicates, quality, reconcile, requests, summary, timeline
+from stockflow.operators import approx, duplicates, positions, quality, reconcile, requests, summary, timeline
 from stockflow.functions.columns import in_date_range
 from stockflow.sources.lake import read_lake
 from stockflow.sources.tables import (
@@ -201,3 +201,13 @@ def approx_warehouses_per_item(spark: SparkSession, folder: str) -> DataFrame:
 def approx_closing_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th percentile of per-row closing value per item."""
     return approx.approx_closing_value_percentiles(read_stock_entries(spark, folder))
+
+
+def current_stock_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each warehouse's latest reported position of every item."""
+    return positions.current_stock_positions(read_stock_entries(spark, folder))
+
+
+def stock_continuity_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose opening stock was not carried over from the previous day."""
+    return positions.stock_continuity_breaks(read_stock_entries(spark, folder))
