@@ -1,7 +1,7 @@
 """Aggregation jobs: summarise the lake and publish to the central table.
 
-The summary is computed once and checkpointed (to the shared checkpoint
-folder), because it is used several times: it is checked against the central
+The summary is computed once and written as a table in the shared work
+folder (under ``spark.checkpoint.dir``), because it is used several times: it is checked against the central
 table's rules, its accepted rows are written, its refused rows are written to
 the reject folder, and it is returned. The lake's row count is observed
 while the summary is computed, so the lake is scanned once.
@@ -20,6 +20,7 @@ from stockflow.operators.quality import split_summary_rows
 from stockflow.operators.summary import stock_summary
 from stockflow.sources.central import append_central, read_central_table, upsert_central, write_rejects
 from stockflow.sources.lake import read_lake
+from stockflow.session import materialize
 
 
 class PublishError(RuntimeError):
@@ -37,10 +38,10 @@ class AggregateResult:
 
 
 def summarise_lake(lake: DataFrame) -> tuple[DataFrame, int]:
-    """The checkpointed lake summary and the lake's row count."""
+    """The materialised lake summary and the lake's row count."""
     observation = Observation()
     counted = lake.observe(observation, F.count(F.lit(1)).alias("rows"))
-    summary = stock_summary(counted).checkpoint(eager=True)
+    summary = materialize(stock_summary(counted), "lake-summary")
     return summary, int(observation.get.get("rows", 0))
 
 
@@ -73,7 +74,8 @@ def aggregate_new_keys(spark: SparkSession, lake_path: str, central_path: str,
         held,
         [summary["stock_date"] == held["stock_date"], summary["item_name"].eqNullSafe(held["item_name"])],
         "left_anti",
-    ).checkpoint(eager=True)
+    )
+    new = materialize(new, "new-summary-keys")
     accepted, rejected = split_summary_rows(new)
     append_central(spark, accepted, central_path)
     write_rejects(rejected, reject_path)

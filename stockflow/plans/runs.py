@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.plans import aggregate, upload
 from stockflow.sources.lake import read_lake
 from stockflow.sources.tables import read_stock_entries, read_upload_requests, table_path
-from stockflow.session import fresh_path
+from stockflow.session import fresh_path, materialize
 
 # The date range uploaded by the upload runs: the days after the landed ones.
 UPLOAD_START, UPLOAD_END = "2024-04-30", "2024-12-31"
@@ -45,7 +45,7 @@ def upload_stock_requests_to_new_lake(spark: SparkSession, folder: str) -> DataF
     """Run every upload request into a new lake; return the per-request report."""
     lake = fresh_path(spark, "lake")
     report = upload.upload_requests(read_stock_entries(spark, folder), read_upload_requests(spark, folder), lake)
-    return report.checkpoint(eager=True)
+    return materialize(report, "request-report")
 
 
 def aggregate_landed_stock(spark: SparkSession, folder: str) -> DataFrame:

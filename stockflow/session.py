@@ -75,3 +75,12 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if path.startswith("/") else path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table in a new folder of the work folder
+    and return it read back: the lineage is cut, later uses read the table
+    instead of recomputing, and the table survives the loss of executors."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -152,17 +152,19 @@ def dedupe_lake(spark: SparkSession, path: str, staging: str) -> DataFrame:
     """Rewrite the partitions that hold repeated rows without the copies.
 
     Returns the copies report (one row per distinct lake row with the number
-    of times it occurred), taken before the rewrite and checkpointed. Only
+    of times it occurred), taken before the rewrite and kept in ``staging``. Only
     partitions with a repeated row are rewritten, in one dynamic-overwrite
     job, from a staged copy in ``staging`` (a new folder in the shared work
     folder).
     """
     lake = read_lake(spark, path)
-    report = lake.groupBy(*schemas.LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).checkpoint(eager=True)
+    report = lake.groupBy(*schemas.LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    report.write.parquet(f"{staging}/copies")
+    report = spark.read.schema(report.schema).parquet(f"{staging}/copies")
     repeated = report.where(F.col("copies") > 1).select("stock_date", "warehouse_id").distinct()
     fixed = report.join(repeated, ["stock_date", "warehouse_id"], "left_semi").select(*schemas.LAKE_COLUMNS)
-    fixed.write.parquet(staging)
-    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(staging), path, mode=REPLACE)
+    fixed.write.parquet(f"{staging}/rows")
+    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(f"{staging}/rows"), path, mode=REPLACE)
     return report
 
 
