@@ -51,14 +51,16 @@ def id_bounds(df: DataFrame, column: str = "id") -> tuple[int | None, int | None
 
 
 def jdbc_partitioned_scan(spark: SparkSession, conn: Connection, table: str, column: str,
-                          num_partitions: int, where: Column | None = None) -> DataFrame:
+                          num_partitions: int, where: Column | None = None,
+                          bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Read ``table`` (optionally filtered) in ``num_partitions`` id ranges
-    from its lowest to one past its highest id. An empty slice reads unsplit
-    and yields no rows. Each split holds one database connection, so keep
-    ``num_partitions`` within what the database allows."""
+    from its lowest to one past its highest id. ``bounds`` may be given when
+    already known; otherwise they are queried first. An empty slice reads
+    unsplit and yields no rows. Each split holds one database connection, so
+    keep ``num_partitions`` within what the database allows."""
     base = jdbc_table_scan(spark, conn, table)
     filtered = base.where(where) if where is not None else base
-    low, high = id_bounds(filtered, column)
+    low, high = bounds if bounds is not None else id_bounds(filtered, column)
     if low is None or high is None or num_partitions <= 1:
         return filtered
     scan = (
@@ -66,13 +68,26 @@ def jdbc_partitioned_scan(spark: SparkSession, conn: Connection, table: str, col
         .option("dbtable", table)
         .option("partitionColumn", column)
         .option("lowerBound", str(low))
-        .option("upperBound", str(high + 1))
+        .option("upperBound", str(int(high) + 1))
         .option("numPartitions", str(num_partitions))
         .load()
     )
     return scan.where(where) if where is not None else scan
 
 
+def slice_bounds(spark: SparkSession, conn: Connection, table: str, where: Column,
+                 column: str = "id") -> dict[str, tuple[int, int]]:
+    """Lowest and highest id of every warehouse's slice, from one grouped
+    read of two columns (filters and the column list go to the database).
+    One row per warehouse comes back to the driver."""
+    rows = (
+        jdbc_table_scan(spark, conn, table).where(where)
+        .groupBy("warehouse_id").agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        .collect()
+    )
+    return {row["warehouse_id"]: (row["low"], row["high"]) for row in rows}
+
+
 def jdbc_append(df: DataFrame, conn: Connection, table: str, column_types: str | None = None) -> None:
     """Append rows to an existing table by column name; the database assigns
     its own keys. Each task commits its own batch, so a failed job can leave a
