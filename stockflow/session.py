@@ -28,6 +28,9 @@ DEFAULT_CONF = {
     # input; RocksDB keeps it on local disk instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Merge a visitor's sessions inside each partition before the shuffle, so
+    # one very busy visitor is pre-aggregated like any hot key.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
 }
 
