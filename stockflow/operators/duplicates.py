@@ -63,6 +63,19 @@ FROM central_stock
 QUALIFY row_number() OVER (PARTITION BY CAST(stock_date AS DATE), item_name ORDER BY id DESC) = 1
 """
 
+# DuckDB SQL counting central rows per day.
+RECORDS_PER_DATE_SQL = """
+SELECT CAST(stock_date AS DATE) AS stock_date, count(*) AS rows FROM central_stock GROUP BY 1
+"""
+
+# DuckDB SQL for source rows whose closing stock is negative.
+NEGATIVE_CLOSING_ROWS_SQL = """
+SELECT id, warehouse_id, item_name, CAST(stock_date AS DATE) AS stock_date,
+       CAST(opening_stock AS BIGINT) + receipts - issues AS closing_stock
+FROM stock_entries
+WHERE CAST(opening_stock AS BIGINT) + receipts - issues < 0
+"""
+
 # DuckDB SQL for company-wide daily totals over the latest central rows.
 CENTRAL_DAILY_VALUE_SQL = """
 SELECT stock_date, count(*) AS items,

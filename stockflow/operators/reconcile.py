@@ -78,6 +78,50 @@ FROM g
 """
 
 
+# DuckDB SQL for every lake row with its declared types.
+LAKE_ROWS_SQL = """
+SELECT id, item_name, opening_stock, receipts, issues, unit_value, stock_date, warehouse_id FROM landed_stock
+"""
+
+# DuckDB SQL for the id bounds of each warehouse's 2024-04-30..2024-12-31
+# slice (both days at midnight).
+SLICE_ID_BOUNDS_SQL = """
+SELECT warehouse_id, min(id) AS min_id, max(id) AS max_id, count(*) AS rows
+FROM stock_entries
+WHERE stock_date >= TIMESTAMP '2024-04-30 00:00:00' AND stock_date <= TIMESTAMP '2024-12-31 00:00:00'
+GROUP BY 1
+"""
+
+# DuckDB SQL comparing the latest central rows with a fresh lake summary on
+# the days the central table has published.
+RECONCILE_CENTRAL_WITH_LAKE_SQL = """
+WITH c AS (
+  SELECT CAST(stock_date AS DATE) AS stock_date, item_name, total_rec, opening_stock, receipts, issues,
+         closing_stock, closing_value
+  FROM central_stock
+  QUALIFY row_number() OVER (PARTITION BY CAST(stock_date AS DATE), item_name ORDER BY id DESC) = 1
+), f AS (
+  SELECT stock_date, item_name, count(*) AS total_rec,
+         sum(CAST(opening_stock AS BIGINT)) AS opening_stock, sum(CAST(receipts AS BIGINT)) AS receipts,
+         sum(CAST(issues AS BIGINT)) AS issues,
+         sum(CAST(opening_stock AS BIGINT) + receipts - issues) AS closing_stock,
+         sum((CAST(opening_stock AS BIGINT) + receipts - issues) * unit_value) AS closing_value
+  FROM landed_stock WHERE stock_date IN (SELECT stock_date FROM c) GROUP BY 1, 2
+)
+SELECT coalesce(c.stock_date, f.stock_date) AS stock_date, coalesce(c.item_name, f.item_name) AS item_name,
+       CASE WHEN f.stock_date IS NULL THEN 'only_central'
+            WHEN c.stock_date IS NULL THEN 'only_lake'
+            WHEN c.total_rec IS NOT DISTINCT FROM f.total_rec
+             AND c.opening_stock IS NOT DISTINCT FROM f.opening_stock
+             AND c.receipts IS NOT DISTINCT FROM f.receipts
+             AND c.issues IS NOT DISTINCT FROM f.issues
+             AND c.closing_stock IS NOT DISTINCT FROM f.closing_stock
+             AND c.closing_value IS NOT DISTINCT FROM f.closing_value THEN 'equal'
+            ELSE 'different' END AS status
+FROM c FULL OUTER JOIN f ON c.stock_date = f.stock_date AND c.item_name IS NOT DISTINCT FROM f.item_name
+"""
+
+
 def lake_total_count(lake: DataFrame) -> DataFrame:
     """All lake rows, repeats included, as a one-row table."""
     return lake.agg(F.count(F.lit(1)).alias("rows"))
