@@ -76,6 +76,30 @@ FROM stock_entries
 WHERE CAST(opening_stock AS BIGINT) + receipts - issues < 0
 """
 
+# DuckDB SQL for items spelt in more than one way. The SQL trims blanks
+# only, where the library strips any outer white space; they agree on names
+# whose outer white space is blanks.
+ITEM_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT lower(trim(nfc_normalize(item_name))) AS item_key, item_name, rows, warehouses
+  FROM (SELECT item_name, count(*) AS rows, count(DISTINCT warehouse_id) AS warehouses
+        FROM stock_entries WHERE item_name IS NOT NULL GROUP BY item_name) t
+)
+SELECT item_key, item_name, rows, warehouses FROM s
+WHERE item_key IN (SELECT item_key FROM s GROUP BY item_key HAVING count(*) > 1)
+"""
+
+# DuckDB SQL for warehouse ids spelt in more than one way (blanks trimmed).
+WAREHOUSE_ID_VARIANTS_SQL = """
+WITH s AS (
+  SELECT lower(trim(warehouse_id)) AS warehouse_key, warehouse_id, rows
+  FROM (SELECT warehouse_id, count(*) AS rows FROM stock_entries
+        WHERE warehouse_id IS NOT NULL GROUP BY warehouse_id) t
+)
+SELECT warehouse_key, warehouse_id, rows FROM s
+WHERE warehouse_key IN (SELECT warehouse_key FROM s GROUP BY warehouse_key HAVING count(*) > 1)
+"""
+
 # DuckDB SQL for company-wide daily totals over the latest central rows.
 CENTRAL_DAILY_VALUE_SQL = """
 SELECT stock_date, count(*) AS items,
