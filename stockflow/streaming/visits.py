@@ -174,6 +174,18 @@ def maintain_visit_stats(spark: SparkSession, source_path: str, stats_path: str,
                        lambda rows: visit_stats_contributions(rows, interval), max_files_per_trigger, max_batches)
 
 
+def compact_visit_stats(spark: SparkSession, stats_path: str) -> int | None:
+    """Fold the statistics' contributions into one snapshot of summed
+    durations per interval and last action."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("interval_timestamp", "last_action").agg(
+            F.sum("duration").alias("duration"), F.max("batch_id").alias("batch_id")
+        )
+
+    return BatchLog(stats_path).compact(spark, VISIT_STATS_SCHEMA, summed)
+
+
 def read_visit_stats(spark: SparkSession, stats_path: str) -> DataFrame:
     """The visit statistics table: contributions of all micro-batches summed."""
     contributions = BatchLog(stats_path).read(spark, VISIT_STATS_SCHEMA)
@@ -196,7 +208,7 @@ def estimate_daily_visitors(spark: SparkSession, source_path: str, output_path:
 
 
 def read_daily_visitors(spark: SparkSession, output_path: str) -> DataFrame:
-    return BatchLog(output_path).latest(spark, VISITORS_SCHEMA, ["visit_date"])
+    return BatchLog(output_path).latest(spark, VISITORS_SCHEMA, ["visit_date"]).drop("batch_id")
 
 
 def normalized_action() -> Column:

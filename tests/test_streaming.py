@@ -166,3 +166,39 @@ def test_daily_visitor_estimate_is_close(spark, data_root, tmp_path):
     assert len(joined) == exact.count() == est.count()
     for r in joined:
         assert abs(r["visitors_estimate"] - r["x"]) <= 0.05 * r["x"]
+
+
+def test_compacting_the_live_summary_mid_stream_changes_nothing(spark, tiny, tmp_path, entries_stream):
+    out, checkpoint = str(tmp_path / "summary"), str(tmp_path / "cp")
+    stock.maintain_stock_summary(spark, entries_stream, out, checkpoint, max_files_per_trigger=1, max_batches=1)
+    assert stock.compact_stock_summary(spark, out) is not None
+    stock.maintain_stock_summary(spark, entries_stream, out, checkpoint, max_files_per_trigger=1)
+    expected = spark_rows(stock_summary(read_stock_entries(spark, tiny)))
+    assert spark_rows(stock.read_stock_summary(spark, out)) == expected
+    stock.compact_stock_summary(spark, out)
+    assert spark_rows(stock.read_stock_summary(spark, out)) == expected
+
+
+def test_compacting_visit_stats_keeps_the_sums(spark, tmp_path):
+    folder = tmp_path / "visits"
+    day = dt.datetime(2024, 3, 1)
+    # made-up messages in two files, the second adding to an interval of the first
+    _visit_file(folder, "a.parquet", [
+        (1, day + dt.timedelta(minutes=1), day + dt.timedelta(minutes=2), "v", "Home", 5),
+        (2, day + dt.timedelta(minutes=1, seconds=30), day + dt.timedelta(minutes=2), "v", "Home", None),
+    ])
+    _visit_file(folder, "b.parquet", [
+        (3, day + dt.timedelta(minutes=1, seconds=10), day + dt.timedelta(minutes=9), "w", "Home", 7),
+        (4, day + dt.timedelta(minutes=3), day + dt.timedelta(minutes=9), "w", "Cart", None),
+    ])
+    out, cp = str(tmp_path / "stats"), str(tmp_path / "cp")
+    visits.maintain_visit_stats(spark, str(folder), out, cp, max_files_per_trigger=1, max_batches=1)
+    visits.compact_visit_stats(spark, out)
+    visits.maintain_visit_stats(spark, str(folder), out, cp, max_files_per_trigger=1)
+    before = sorted((r["interval_timestamp"], r["last_action"], r["duration"])
+                    for r in visits.read_visit_stats(spark, out).collect())
+    assert before == [(day + dt.timedelta(minutes=1), "Home", 12), (day + dt.timedelta(minutes=3), "Cart", None)]
+    visits.compact_visit_stats(spark, out)
+    after = sorted((r["interval_timestamp"], r["last_action"], r["duration"])
+                   for r in visits.read_visit_stats(spark, out).collect())
+    assert after == before
