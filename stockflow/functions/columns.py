@@ -21,7 +21,7 @@ def day_key(column: str | Column = "stock_date") -> Column:
 
 def day_start(day: str | dt.date) -> Column:
     """Midnight of ``day`` as a timestamp without zone, as a literal."""
-    return F.lit(_as_date(day)).cast("timestamp_ntz")
+    return F.lit(as_date(day)).cast("timestamp_ntz")
 
 
 def in_date_range(start: str | dt.date, end: str | dt.date, whole_days: bool = False,
@@ -37,7 +37,7 @@ def in_date_range(start: str | dt.date, end: str | dt.date, whole_days: bool = F
     col = F.col(column)
     lower = col >= day_start(start)
     if whole_days:
-        return lower & (col < day_start(_as_date(end) + dt.timedelta(days=1)))
+        return lower & (col < day_start(as_date(end) + dt.timedelta(days=1)))
     return lower & (col <= day_start(end))
 
 
@@ -60,14 +60,10 @@ def null_safe_equal(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right)
 
 
-def _as_date(value: str | dt.date | dt.datetime) -> dt.date:
+def as_date(value: str | dt.date | dt.datetime) -> dt.date:
+    """Parse a day given as text, date or timestamp."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
-
-
-def as_date(value: str | dt.date | dt.datetime) -> dt.date:
-    """Parse a day given as text, date or timestamp."""
-    return _as_date(value)
