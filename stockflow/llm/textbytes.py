@@ -114,8 +114,12 @@ class Words:
     hashes: np.ndarray
 
 
-def find_words(piece: TextSlice, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Maximal runs of bytes that are no separators; no word crosses documents."""
+def find_words(piece: TextSlice, separators: np.ndarray = WHITE_SPACE, kinds: np.ndarray | None = None) -> Words:
+    """Maximal runs of bytes that are no separators; no word crosses documents.
+
+    With ``kinds`` (a number per byte value) a word also ends where the kind
+    changes, unless one of the two kinds is 0.
+    """
     inside = np.zeros(len(piece.data) + 1, bool)
     inside[:-1] = ~separators[piece.data]
     begins = inside.copy()
@@ -123,6 +127,9 @@ def find_words(piece: TextSlice, separators: np.ndarray = WHITE_SPACE) -> Words:
     firsts = piece.offsets[:-1]
     firsts = firsts[firsts < len(piece.data)]
     begins[firsts] = inside[firsts]
+    if kinds is not None and len(piece.data):
+        kind = kinds[piece.data]
+        begins[1:-1] |= inside[:-2] & inside[1:-1] & (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
     finishes = np.zeros(len(inside), bool)
     finishes[1:] = inside[:-1] & (~inside[1:] | begins[1:])
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
