@@ -31,7 +31,7 @@ from stockflow.llm.tables import read_documents
 from stockflow.llm.textbytes import TextSlice, find_words, mix, shingle_hashes, text_slices
 from stockflow.session import materialize
 
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
 HUBS = 4
 # Shingles in at least this many documents are ordered by frequency; the list
@@ -238,7 +238,7 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("prefix").alias("prefix")), "sets")
     postings = nodes.select("set_id", F.explode("prefix").alias("shingle"))
     hubs = [F.min_by("set_id", F.xxhash64(F.lit(seed), "set_id")).alias(f"hub_{seed}") for seed in range(HUBS)]
-    groups = postings.groupBy("shingle").agg(F.count("*").alias("n"), *hubs).where("n > 1").drop("n")
+    groups = postings.groupBy("shingle").agg(F.count("*").alias("n"), *hubs).where("n > 1")
     met = materialize(postings.join(groups, "shingle"), "postings")
     spokes = met.select("set_id", F.explode(F.array(*[f"hub_{seed}" for seed in range(HUBS)])).alias("hub")).where("set_id <> hub")
     spokes = spokes.select(F.greatest("set_id", "hub").alias("a"), F.least("set_id", "hub").alias("b")).distinct()
@@ -247,7 +247,8 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     near = materialize(_verified(tried, documents, examples, rule), "near")
     parts = connected_components(near)
 
-    placed = met.select("shingle", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # A pair that met alone has been tried already.
+    placed = met.where("n > 2").select("shingle", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("shingle")
     searched = placed.join(apart, "shingle").join(nodes.select("set_id", "n_shingles", "counts"), "set_id")
