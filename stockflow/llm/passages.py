@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.anchors import find_anchors
 from stockflow.llm.tables import read_documents
-from stockflow.llm.textbytes import gram_hashes, mix, text_slices
+from stockflow.llm.textbytes import EXACT, TextSlice, gram_hashes, mix, text_slices
 from stockflow.session import materialize
 
 PASSAGE = 200
 GRAM = 60
 FILTER_BITS = 27
 ORDERED_BYTES = 1 << 21
+# Passage starts around an anchor are judged in runs of this many.
+RUN = 18
 
 
 def _bit_table(values: DataFrame, column: str) -> np.ndarray:
@@ -123,27 +125,65 @@ def suffix_classes(data: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def repeated_starts(grams: np.ndarray, lows: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def repeated_starts(grams: np.ndarray, lows: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Passages that stand in the surroundings of several anchors of a gram:
-    number of the surroundings and start relative to the anchor.
+    number of the surroundings, first and last start relative to the anchor.
 
     Matches are sought at equal distance from the anchor. There they are
     different passages even if the surroundings of two anchors overlap.
+    Starts are taken in runs. The bytes that all passages of a run share must
+    recur, or none of them does; if all bytes of the run recur, they all do.
+    Suffixes are ordered only for the runs in between.
     """
     lengths = np.fromiter(map(len, around), np.int64, len(around))
-    ends = np.cumsum(lengths)
-    rank = suffix_classes(np.frombuffer(b"".join(around), np.uint8), PASSAGE)
-    usable = np.maximum(lengths - PASSAGE + 1, 0)
-    owner = np.repeat(np.arange(len(around)), usable)
-    inner = np.arange(len(owner)) - np.repeat(np.cumsum(usable) - usable, usable)
-    start = lows[owner] + inner
+    data = np.frombuffer(b"".join(around), np.uint8)
+    anchor = np.cumsum(lengths) - lengths - lows
+    running = TextSlice(0, data, np.array([0, len(data)])).prefix_hashes(EXACT)
     group = np.unique(grams, return_inverse=True)[1]
-    order = np.lexsort((owner, rank[(ends - lengths)[owner] + inner], start, group[owner]))
-    suffix, where, whose = rank[(ends - lengths)[owner] + inner][order], start[order], group[owner][order]
-    as_before = (suffix[1:] == suffix[:-1]) & (where[1:] == where[:-1]) & (whose[1:] == whose[:-1])
-    earlier, later = np.concatenate([[False], as_before]), np.concatenate([as_before, [False]])
-    found = order[earlier | later]
-    return owner[found], start[found]
+    found, unsure = [], []
+    for first in range(GRAM - PASSAGE, 1, RUN):
+        last = min(first + RUN - 1, 0)
+        low, high = np.maximum(first, lows), np.minimum(last, lows + lengths - PASSAGE)
+        own = np.flatnonzero(low <= high)
+        shared = _number(group[own], gram_hashes(running, anchor[own] + last, anchor[own] + first + PASSAGE))
+        own, shared = own[_recurs(shared)], shared[_recurs(shared)]
+        full = np.flatnonzero((low[own] == first) & (high[own] == last))
+        whole = _number(group[own[full]], gram_hashes(running, anchor[own[full]] + first, anchor[own[full]] + last + PASSAGE))
+        sure = np.zeros(len(own), bool)
+        sure[full] = _recurs(whole)
+        found.append(np.stack([own[sure], low[own[sure]], high[own[sure]]]))
+        # One of each set of equal runs stays as a partner for the unsure ones.
+        partner = np.zeros(len(own), bool)
+        partner[full[np.unique(whole, return_index=True)[1]]] = True
+        compared = own[~sure | partner & np.isin(shared, shared[~sure])]
+        unsure.append(np.stack([compared, low[compared], high[compared]]))
+    owner, low, high = np.concatenate(unsure, axis=1)
+    # Copy the bytes of the unsure runs one after another and order their suffixes.
+    sizes = high - low + PASSAGE
+    begins = np.cumsum(sizes) - sizes
+    rank = suffix_classes(data[np.repeat(anchor[owner] + low - begins, sizes) + np.arange(sizes.sum())], PASSAGE)
+    usable = high - low + 1
+    entry = np.repeat(np.arange(len(owner)), usable)
+    inner = np.arange(len(entry)) - np.repeat(np.cumsum(usable) - usable, usable)
+    start, suffix, whose = low[entry] + inner, rank[begins[entry] + inner], group[owner[entry]]
+    order = np.lexsort((suffix, start, whose))
+    as_before = np.ones(max(len(order) - 1, 0), bool)
+    for column in (suffix, start, whose):
+        as_before &= column[order][1:] == column[order][:-1]
+    earlier, later = np.concatenate([[False], as_before])[:len(order)], np.concatenate([as_before, [False]])[:len(order)]
+    matched = order[earlier | later]
+    found.append(np.stack([owner[entry[matched]], start[matched], start[matched]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _number(group: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Numbers that are equal for equal hashes of one group."""
+    return np.unique(mix(hashes + group.astype(np.uint64)), return_inverse=True)[1]
+
+
+def _recurs(numbers: np.ndarray) -> np.ndarray:
+    """Which of the numbers occur more than once."""
+    return np.bincount(numbers)[numbers] > 1 if len(numbers) else np.zeros(0, bool)
 
 
 def _match_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,15 +191,15 @@ def _match_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
     def matched(table: pa.Table) -> pa.RecordBatch:
         grams, around = table["gram"].to_numpy(), table["around"].to_numpy()
-        owner, start = repeated_starts(grams, table["low"].to_numpy().astype(np.int64), table["bytes"].to_pylist())
-        order = np.lexsort((start, owner))
-        owner, start = owner[order], start[order]
+        owner, first, last = repeated_starts(grams, table["low"].to_numpy().astype(np.int64), table["bytes"].to_pylist())
+        order = np.lexsort((first, owner))
+        owner, first, last = owner[order], first[order], last[order]
         fresh = np.ones(len(owner), bool)
-        fresh[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
-        first = np.flatnonzero(fresh)
-        last = np.concatenate([first[1:], [len(owner)]])[:len(first)] - 1
-        return pa.RecordBatch.from_pydict({"gram": pa.array(grams[owner[first]]), "around": pa.array(around[owner[first]]),
-                                           "first": pa.array(start[first].astype(np.int32)), "last": pa.array(start[last].astype(np.int32))})
+        fresh[1:] = (owner[1:] != owner[:-1]) | (first[1:] != last[:-1] + 1)
+        begin = np.flatnonzero(fresh)
+        end = np.concatenate([begin[1:], [len(owner)]])[:len(begin)] - 1
+        return pa.RecordBatch.from_pydict({"gram": pa.array(grams[owner[begin]]), "around": pa.array(around[owner[begin]]),
+                                           "first": pa.array(first[begin].astype(np.int32)), "last": pa.array(last[end].astype(np.int32))})
 
     held, size = [], 0
     for batch in batches:
