@@ -58,6 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_rows(frame) -> None:
+    """Print a whole report, tab-separated, without holding it in memory."""
+    print("\t".join(frame.columns))
+    for row in frame.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("stockflow-" + args.command)
@@ -70,21 +77,21 @@ def main(argv: list[str] | None = None) -> int:
         mode = "replace" if args.replace else "append"
         result = upload.upload_stock(source, args.start, args.end, args.warehouse, args.lake,
                                      mode=mode, whole_days=args.whole_days or args.replace)
-        result.slice_counts.show(truncate=False)
+        _print_rows(result.slice_counts)
         print(f"rows written: {result.rows_written}")
     elif args.command == "upload-requests":
         source = spark.read.schema(schemas.SOURCE_SCHEMA).parquet(args.source)
         requests = spark.read.schema(schemas.UPLOAD_REQUEST_SCHEMA).parquet(args.requests)
-        upload.upload_requests(source, requests, args.lake).orderBy("req_id").show(1000, truncate=False)
+        _print_rows(upload.upload_requests(source, requests, args.lake).orderBy("req_id"))
     elif args.command == "aggregate":
         run = {"append": aggregate.aggregate_stock, "skip-existing": aggregate.aggregate_new_keys,
                "upsert": aggregate.upsert_summary}[args.mode]
         kwargs = {"strict": args.strict} if args.mode == "append" else {}
         result = run(spark, args.lake, args.central, args.rejects, **kwargs)
         print(f"lake rows: {result.lake_rows}")
-        result.summary.orderBy("stock_date", "item_name").show(truncate=False)
+        print(f"summary rows: {result.summary.count()}, published to {args.central}, refused ones to {args.rejects}")
     elif args.command == "audit":
-        aggregate.audit_records_per_date(spark, args.central).orderBy("stock_date").show(1000)
+        _print_rows(aggregate.audit_records_per_date(spark, args.central).orderBy("stock_date"))
     elif args.command == "compact":
         print(f"rows rewritten: {compact_lake(spark, args.lake, fresh_path(spark, 'compact-staging'))}")
     elif args.command == "report":
@@ -92,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             frame.write.parquet(args.out)
         else:
-            frame.show(50, truncate=False)
+            _print_rows(frame)
     spark.stop()
     return 0
 

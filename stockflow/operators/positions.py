@@ -1,7 +1,7 @@
 """Stock positions per warehouse and item.
 
-Both reports first reduce the rows to one per (warehouse, item, day), summing
-bins and re-entries, so later steps see at most one row per day: the current
+Both reports first reduce the rows to one per (warehouse, item, day), where the
+last entry stands and bins add up, so later steps see at most one row per day: the current
 position is a partial ``max_by`` aggregate and the carry-over check is a
 window over the days of one warehouse and item, never over their raw rows.
 """
@@ -19,7 +19,10 @@ WITH d AS (
   SELECT warehouse_id, item_name, CAST(stock_date AS DATE) AS stock_date,
          CAST(sum(CAST(opening_stock AS BIGINT) + receipts - issues) AS BIGINT) AS closing_stock,
          CAST(sum((CAST(opening_stock AS BIGINT) + receipts - issues) * unit_value) AS DECIMAL(38,2)) AS closing_value
-  FROM stock_entries WHERE item_name IS NOT NULL GROUP BY 1, 2, 3
+  FROM (SELECT * FROM stock_entries WHERE item_name IS NOT NULL
+        QUALIFY upper(trim(warehouse_id)) = 'HUB-0000'
+             OR id = max(id) OVER (PARTITION BY warehouse_id, item_name, CAST(stock_date AS DATE)))
+  GROUP BY 1, 2, 3
 )
 SELECT warehouse_id, item_name, stock_date AS last_day, closing_stock, closing_value
 FROM d QUALIFY row_number() OVER (PARTITION BY warehouse_id, item_name ORDER BY stock_date DESC) = 1
@@ -32,7 +35,10 @@ WITH d AS (
   SELECT warehouse_id, item_name, CAST(stock_date AS DATE) AS stock_date,
          CAST(sum(opening_stock) AS BIGINT) AS opening_stock,
          CAST(sum(CAST(opening_stock AS BIGINT) + receipts - issues) AS BIGINT) AS closing_stock
-  FROM stock_entries WHERE item_name IS NOT NULL GROUP BY 1, 2, 3
+  FROM (SELECT * FROM stock_entries WHERE item_name IS NOT NULL
+        QUALIFY upper(trim(warehouse_id)) = 'HUB-0000'
+             OR id = max(id) OVER (PARTITION BY warehouse_id, item_name, CAST(stock_date AS DATE)))
+  GROUP BY 1, 2, 3
 ), p AS (
   SELECT *, lag(stock_date) OVER w AS previous_day, lag(closing_stock) OVER w AS previous_closing
   FROM d WINDOW w AS (PARTITION BY warehouse_id, item_name ORDER BY stock_date)
@@ -44,8 +50,18 @@ WHERE previous_day IS NOT NULL AND opening_stock IS DISTINCT FROM previous_closi
 """
 
 
+# Warehouses that report an item in several bins a day, whose rows add up.
+BIN_WAREHOUSES = ("HUB-0000",)
+
+
 def _daily_positions(source: DataFrame) -> DataFrame:
+    """One row per warehouse, item and day. The last entry of a day stands: it
+    repeats or corrects the earlier ones. Only bins are added up."""
     rows = source.where(F.col("item_name").isNotNull()).withColumn("stock_date", day_key("stock_date"))
+    bin_id = F.when(F.upper(F.trim("warehouse_id")).isin(*BIN_WAREHOUSES), F.col("id"))
+    entry = F.struct("opening_stock", "receipts", "issues", "unit_value")
+    rows = rows.groupBy("warehouse_id", "item_name", "stock_date", bin_id.alias("bin")).agg(F.max_by(entry, "id").alias("entry"))
+    rows = rows.select("warehouse_id", "item_name", "stock_date", "entry.*")
     return rows.groupBy("warehouse_id", "item_name", "stock_date").agg(
         F.sum(F.col("opening_stock").cast("bigint")).alias("opening_stock"),
         F.sum(closing_quantity()).alias("closing_stock"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import day_key
 from stockflow.operators.duplicates import central_latest_rows
-from stockflow.operators.joins import join_small
 from stockflow.operators.requests import request_days
 from stockflow.operators.summary import SUMMARY_COLUMNS, stock_summary
 
@@ -230,7 +229,7 @@ def uncovered_source_days(source: DataFrame, lake: DataFrame, requests: DataFram
     landed = lake.select("warehouse_id", "stock_date").distinct()
     covered = request_days(requests).select("warehouse_id", F.col("day").alias("stock_date")).distinct()
     not_landed = per_day.join(landed, ["warehouse_id", "stock_date"], "left_anti")
-    return join_small(not_landed, covered, ["warehouse_id", "stock_date"], "left_anti")
+    return not_landed.join(covered, ["warehouse_id", "stock_date"], "left_anti")
 
 
 def reconcile_central_with_lake(central: DataFrame, lake: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import day_key
@@ -39,10 +39,9 @@ class AggregateResult:
 
 def summarise_lake(lake: DataFrame) -> tuple[DataFrame, int]:
     """The materialised lake summary and the lake's row count."""
-    observation = Observation()
-    counted = lake.observe(observation, F.count(F.lit(1)).alias("rows"))
-    summary = materialize(stock_summary(counted), "lake-summary")
-    return summary, int(observation.get.get("rows", 0))
+    summary = materialize(stock_summary(lake), "lake-summary")
+    # Every lake row is counted in exactly one summary row; an empty lake has none.
+    return summary, int(summary.agg(F.sum("total_rec")).first()[0] or 0)
 
 
 def aggregate_stock(spark: SparkSession, lake_path: str, central_path: str, reject_path: str,

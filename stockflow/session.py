@@ -7,7 +7,7 @@ run or a test) is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -49,8 +49,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context); a private temporary folder is registered only when neither
-    exists.
+    the context); a private temporary folder is
+    registered only when neither exists and everything runs on this machine;
+    on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -59,8 +60,10 @@ def work_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             root = current
-        else:
+        elif re.match(r"local(\[|$)", spark.sparkContext.master):
             root = tempfile.mkdtemp(prefix="stockflow-")
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -71,15 +74,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local files can be checked directly."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if path.startswith("/") else path
-
-
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table in a new folder of the work folder
     and return it read back: the lineage is cut, later uses read the table
