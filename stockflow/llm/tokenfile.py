@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from stockflow.llm import rans
 from stockflow.llm.tables import read_documents
 from stockflow.llm.textbytes import TextSlice, find_words, text_slices
-from stockflow.session import fresh_path
+from stockflow.session import fresh_path, materialize
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 19
 CACHED_WORDS = 1 << 20
-_BLOCKS = """part int, block int, first_token long, n_tokens long, checksum long,
-             doc_ids array<long>, doc_tokens array<long>, payload binary"""
+# Where a block stands and which documents it holds.
+_PLACE = "part int, block int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>"
 
 
 def _kinds() -> np.ndarray:
@@ -117,57 +117,30 @@ def _tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
-def count_ids(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """How often each id occurs in all texts, end ids included: id, n."""
+def number_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """All texts as plain token ids, in blocks of whole documents.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _tokenizer(tokenizer)
-        total = np.zeros(own.size, np.int64)
-        for batch in batches:
-            for piece in text_slices(batch["text"]):
-                total += np.bincount(own.encode(piece)[0], minlength=own.size)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": pa.array(found, pa.int32()), "n": pa.array(total[found])})
-
-    return documents.select("text").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def _frequency_table(spark: SparkSession, path: str) -> rans.FrequencyTable:
-    """Built on the driver: one count per id of the vocabulary."""
-    rows = spark.read.parquet(f"{path}/frequencies").collect()
-    counts = np.zeros(max((row["id"] for row in rows), default=END_ID) + 1, np.int64)
-    for row in rows:
-        counts[row["id"]] = row["n"]
-    return rans.FrequencyTable.from_counts(counts)
-
-
-def write_token_file(documents: DataFrame, path: str, tokenizer: str) -> None:
-    """Write all texts as token ids, in ascending order of ``doc_id``.
-
-    Needs ``doc_id`` and ``text``. A null text is empty and has the end id
-    only. Null ids come first; equal ids are ordered by their text.
+    Blocks are numbered in ascending order of ``doc_id`` within a partition,
+    and partitions hold ascending ranges of it.
     """
-    count_ids(documents, tokenizer).write.parquet(f"{path}/frequencies")
-    shared = documents.sparkSession.sparkContext.broadcast(_frequency_table(documents.sparkSession, path).scaled)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, table = _tokenizer(tokenizer), rans.FrequencyTable(shared.value)
+        own = _tokenizer(tokenizer)
         part, block, first = TaskContext.get().partitionId(), 0, 0
         ids, doc_ids, lengths = [], [], []
 
         def flush() -> pa.RecordBatch:
             nonlocal block, first, ids, doc_ids, lengths
             tokens = np.concatenate(ids)
-            payload = rans.encode(tokens, table)
-            row = {"part": part, "block": block, "first_token": first, "n_tokens": len(tokens), "checksum": zlib.crc32(payload),
-                   "doc_ids": doc_ids, "doc_tokens": lengths, "payload": payload}
+            row = {"part": part, "block": block, "first_token": first, "n_tokens": len(tokens),
+                   "doc_ids": doc_ids, "doc_tokens": lengths, "ids": tokens.astype("<u4").tobytes()}
             block, first = block + 1, first + len(tokens)
             ids, doc_ids, lengths = [], [], []
             return pa.RecordBatch.from_pylist([row], schema=kind)
 
         longs = pa.list_(pa.int64())
         kind = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()),
-                          ("checksum", pa.int64()), ("doc_ids", longs), ("doc_tokens", longs), ("payload", pa.binary())])
+                          ("doc_ids", longs), ("doc_tokens", longs), ("ids", pa.binary())])
         for batch in batches:
             names = batch["doc_id"].to_pylist()
             for piece in text_slices(batch["text"]):
@@ -182,7 +155,55 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str) -> None:
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
-    ordered.mapInArrow(blocks, _BLOCKS).write.parquet(f"{path}/blocks")
+    return ordered.mapInArrow(blocks, f"{_PLACE}, ids binary")
+
+
+def count_ids(numbered: DataFrame) -> DataFrame:
+    """How often each id occurs in all blocks, end ids included: id, n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"id": pa.array(found, pa.int32()), "n": pa.array(total[found])})
+
+    return numbered.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def _frequency_table(spark: SparkSession, path: str) -> rans.FrequencyTable:
+    """Built on the driver: one count per id of the vocabulary."""
+    rows = spark.read.parquet(f"{path}/frequencies").collect()
+    counts = np.zeros(max((row["id"] for row in rows), default=END_ID) + 1, np.int64)
+    for row in rows:
+        counts[row["id"]] = row["n"]
+    return rans.FrequencyTable.from_counts(counts)
+
+
+def write_token_file(documents: DataFrame, path: str, tokenizer: str) -> None:
+    """Write all texts as token ids, in ascending order of ``doc_id``.
+
+    Needs ``doc_id`` and ``text``. A null text is empty and has the end id
+    only. Null ids come first; equal ids are ordered by their text. The texts
+    are read once: their ids are kept in the work folder until all are counted.
+    """
+    spark = documents.sparkSession
+    numbered = materialize(number_texts(documents, tokenizer), "token-ids")
+    count_ids(numbered).write.parquet(f"{path}/frequencies")
+    shared = spark.sparkContext.broadcast(_frequency_table(spark, path).scaled)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = rans.FrequencyTable(shared.value)
+        for batch in batches:
+            for row in range(len(batch)):
+                payload = rans.encode(np.frombuffer(batch["ids"][row].as_buffer(), "<u4"), table)
+                place = batch.slice(row, 1).drop_columns("ids")
+                yield place.append_column("checksum", pa.array([zlib.crc32(payload)], pa.int64())).append_column("payload", pa.array([payload], pa.binary()))
+
+    numbered.mapInArrow(code, f"{_PLACE}, checksum long, payload binary").write.parquet(f"{path}/blocks")
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
