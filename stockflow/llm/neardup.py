@@ -163,7 +163,7 @@ def _search_groups(rule: Rule):
     A pair that meets at several shingles is reported at the least one only.
     """
 
-    def pairs(shingle: int, shingle_rows: dict[str, np.ndarray], prefixes: list[np.ndarray]) -> np.ndarray:
+    def pairs(shingle_rows: dict[str, np.ndarray], earlier: list[np.ndarray]) -> np.ndarray:
         ids, parts, sizes, points = (shingle_rows[name] for name in ("set_id", "component", "n_shingles", "counts"))
         found = []
         tree = CountTree(points, sizes)
@@ -172,7 +172,7 @@ def _search_groups(rule: Rule):
         for number in np.flatnonzero(parts != names[counts.argmax()]):
             near = tree.search(points[number], int(sizes[number]), rule)
             near = near[parts[near] != parts[number]]
-            near = near[[np.intersect1d(prefixes[other], prefixes[number], assume_unique=True)[0] == shingle for other in near.tolist()]] if len(near) else near
+            near = np.array([other for other in near.tolist() if not len(np.intersect1d(earlier[other], earlier[number], assume_unique=True))], np.int64)
             found.append(np.stack([np.maximum(ids[near], ids[number]), np.minimum(ids[near], ids[number])], axis=1))
         return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
 
@@ -187,10 +187,10 @@ def _search_groups(rule: Rule):
             ends = cuts[1:] if batch is None else cuts[1:-1]
             columns = {name: table[name].to_numpy() for name in ("set_id", "component", "n_shingles")}
             columns["counts"] = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").reshape(-1, GROUPS)
-            lists = table["prefix"].combine_chunks()
-            shingle_at, prefixes = lists.offsets.to_numpy(), lists.values.to_numpy()
-            prefixes = [prefixes[a:b] for a, b in zip(shingle_at[:-1].tolist(), shingle_at[1:].tolist())]
-            found = [pairs(int(shingles[a]), {name: column[a:b] for name, column in columns.items()}, prefixes[a:b])
+            lists = table["earlier"].combine_chunks()
+            list_at, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            earlier = [values[a:b] for a, b in zip(list_at[:-1].tolist(), list_at[1:].tolist())]
+            found = [pairs({name: column[a:b] for name, column in columns.items()}, earlier[a:b])
                      for a, b in zip(cuts, ends) if b - a > 1]
             rest = table.slice(int(ends[-1])) if len(ends) else table
             if found:
@@ -259,8 +259,12 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     placed = met.where("n > 2").select("shingle", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("shingle")
-    searched = placed.join(apart, "shingle").join(nodes.select("set_id", "n_shingles", "counts", "prefix"), "set_id")
-    searched = searched.select("shingle", "set_id", "component", "n_shingles", "counts", "prefix").repartition("shingle").sortWithinPartitions("shingle")
+    meetings = materialize(placed.join(apart, "shingle").select("shingle", "set_id", "component"), "meetings")
+    # A set takes along only the smaller shingles at which it is searched as well.
+    places = meetings.groupBy("set_id").agg(F.collect_set("shingle").alias("places"))
+    searched = meetings.join(places, "set_id").join(nodes.select("set_id", "n_shingles", "counts"), "set_id")
+    searched = searched.withColumn("earlier", F.filter("places", lambda place: place < F.col("shingle"))).drop("places")
+    searched = searched.repartition("shingle").sortWithinPartitions("shingle")
     more = materialize(searched.mapInArrow(_search_groups(rule), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
     links = near.union(_verified(more, documents, examples, rule))
 
