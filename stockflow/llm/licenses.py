@@ -1,11 +1,12 @@
-"""Licence scans with a positional index of rare licence words.
+"""Licence scans with a positional index of licence words.
 
 Licence notices are short templates. The index lists, for each template word,
 the templates and positions where it stands (postings). A document is looked up by
-the rarest licence words it holds, judged by their document frequency in the
-whole corpus; postings that agree on where the template would begin in the
-document are candidates, and a candidate counts only if the template's key
-phrase stands there word for word.
+all licence words it holds, so that no notice hides another; postings that agree
+on where the template would begin in the document are candidates, and a
+candidate counts only if the template's key phrase stands there word for word.
+Rare words, judged by their document frequency in the whole corpus, weigh more
+in its score.
 """
 
 from __future__ import annotations
@@ -48,8 +49,6 @@ TEMPLATES = (
 )
 # Phrases that name a licence wherever they stand, with their labels.
 NAMED_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-# Lookups per document start from this many of its rarest licence words.
-RARE_WORDS = 6
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -128,16 +127,10 @@ def template_matches(hits: DataFrame, rarity: dict[str, float], templates: tuple
     # Both tables are as small as the templates.
     index = F.broadcast(spark.createDataFrame(postings, "word string, template int, at int, is_key boolean, weight double"))
     sizes = F.broadcast(spark.createDataFrame(phrase_sizes, "template int, label string, key_size int"))
-    rare = F.broadcast(spark.createDataFrame(sorted(rarity.items()), "word string, idf double"))
-    each = hits.select("row", F.inline("hits")).join(rare, "word")
-    present = each.groupBy("row", "word").agg(F.first("idf").alias("idf")).groupBy("row").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("idf", "word")), asc=False), 1, RARE_WORDS).alias("rarest"))
-    votes = each.join(index, "word").withColumn("start", F.col("place") - F.col("at"))
-    aligned = votes.groupBy("row", "template", "start").agg(
-        F.sum("weight").alias("score"), F.sum(F.col("is_key").cast("int")).alias("key_words"), F.collect_set("word").alias("words"))
-    verified = aligned.join(sizes, "template").where("key_words = key_size").join(present, "row")
-    seeded = verified.where(F.arrays_overlap("words", F.transform("rarest", lambda entry: entry["word"])))
-    return seeded.select("row", "label", "start", F.least("score", F.lit(1.0)).alias("score"))
+    votes = hits.select("row", F.inline("hits")).join(index, "word").withColumn("start", F.col("place") - F.col("at"))
+    aligned = votes.groupBy("row", "template", "start").agg(F.sum("weight").alias("score"), F.sum(F.col("is_key").cast("int")).alias("key_words"))
+    verified = aligned.join(sizes, "template").where("key_words = key_size")
+    return verified.select("row", "label", "start", F.least("score", F.lit(1.0)).alias("score"))
 
 
 def scan_licenses(documents: DataFrame, templates: tuple[LicenseTemplate, ...] = TEMPLATES,

@@ -214,6 +214,14 @@ def test_license_notices(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    texts = [f"{grant}. All rights reserved. Subject to the terms of the Mozilla Public License, v. 2.0", *["All rights reserved, Mozilla Public License"] * 5]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["labels"] for row in licenses.scan_licenses(rows).collect()}
+    assert found[0] == ["copyright", "mit", "mpl-2.0"]
+
+
 def test_pipeline_keeps_the_columns(spark, data_root):
     import corpus_pipeline
 
