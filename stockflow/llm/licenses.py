@@ -68,9 +68,12 @@ def _telling_pattern(templates: tuple[LicenseTemplate, ...], phrases: dict[str,
     return "(?i)" + "|".join(sorted(parts))
 
 
-def word_rarity(hits: DataFrame, documents: int) -> dict[str, float]:
-    """Inverse document frequency of each licence word found in the corpus."""
-    each = hits.select(F.explode(F.array_distinct(F.transform("hits", lambda hit: hit["word"]))).alias("word"))
+def word_rarity(present: DataFrame, documents: int) -> dict[str, float]:
+    """Inverse document frequency of each licence word found in the corpus.
+
+    ``present`` lists the distinct licence words of every document.
+    """
+    each = present.select(F.explode("present").alias("word"))
     # One row per word of the templates at most.
     return {row["word"]: math.log((documents + 1) / (row["n"] + 0.5)) for row in each.groupBy("word").agg(F.count("*").alias("n")).collect()}
 
@@ -94,8 +97,9 @@ def _labelled(places: Column, label: str) -> Column:
 
 
 def _indexed_words(documents: DataFrame, templates: tuple[LicenseTemplate, ...], phrases: dict[str, str]) -> DataFrame:
-    """Per document its word count, the places of the named phrases, and the
-    positions of all words that occur in a template."""
+    """Per document its word count and the template words it holds. Texts that
+    can hold a phrase also get the places of the named phrases and the
+    positions of all template words."""
     vocabulary = sorted({word for template in templates for word in template.words.split()})
     text = F.coalesce(F.col("text"), F.lit(""))
     telling = text.rlike(_telling_pattern(templates, phrases))
@@ -105,9 +109,12 @@ def _indexed_words(documents: DataFrame, templates: tuple[LicenseTemplate, ...],
         hits = F.filter(F.transform(words, lambda word, i: F.struct(i.alias("place"), word.alias("word"))), lambda hit: hit["word"].isin(vocabulary))
         return F.struct(F.concat(*places).alias("phrases"), hits.alias("hits"))
 
-    looked_up = F.when(telling, F.transform(F.array(license_words(text)), found)[0])
-    counted = documents.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"), looked_up.alias("found"))
-    return counted.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "found.phrases", "found.hits")
+    def listed(words: Column) -> Column:
+        held = F.array_intersect(F.array(*map(F.lit, vocabulary)), words)
+        return F.struct(F.size(words).cast("long").alias("n_words"), held.alias("present"), F.when(telling, found(words)).alias("found"))
+
+    read = documents.select("doc_id", F.transform(F.array(license_words(text)), listed)[0].alias("read"))
+    return read.select(F.monotonically_increasing_id().alias("row"), "doc_id", "read.n_words", "read.present", "read.found.phrases", "read.found.hits")
 
 
 def template_matches(hits: DataFrame, rarity: dict[str, float], templates: tuple[LicenseTemplate, ...] = TEMPLATES) -> DataFrame:
@@ -144,7 +151,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[LicenseTemplate, ...] =
     """
     scanned = materialize(_indexed_words(documents, templates, phrases), "licence-words")
     hits = scanned.where(F.size("hits") > 0).select("row", "hits")
-    rarity = word_rarity(hits, scanned.count())
+    rarity = word_rarity(scanned, scanned.count())
     found = template_matches(hits, rarity, templates).groupBy("row").agg(F.collect_set("label").alias("matched"), F.max("score").alias("best"))
     named = F.coalesce(F.transform("phrases", lambda phrase: phrase["label"]), F.array().cast("array<string>"))
     labels = F.array_sort(F.array_union(named, F.coalesce("matched", F.array().cast("array<string>"))))

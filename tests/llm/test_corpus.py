@@ -1,5 +1,6 @@
 """Corpus operators on small made-up texts, against brute-force versions."""
 
+import math
 import os
 import random
 import re
@@ -222,6 +223,15 @@ def test_every_notice_of_a_text_is_found(spark):
     assert found[0] == ["copyright", "mit", "mpl-2.0"]
 
 
+def test_rarity_counts_texts_without_notices(spark):
+    texts = ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License", *["to the sea"] * 8]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["score"] for row in licenses.scan_licenses(rows).collect()}
+    # 11 / 2.5 for the words of the key phrase, 11 / 1.5 for 'subject', 'terms', 'of', 'v', '2' and '0', 11 / 9.5 for 'to' and twice 'the'.
+    key, once, common = (math.log(11 / (n + 0.5)) for n in (2, 1, 9))
+    assert found[1] == pytest.approx(3 * key / (3 * key + 6 * once + 3 * common))
+
+
 def test_pipeline_keeps_the_columns(spark, data_root):
     import corpus_pipeline
 
