@@ -157,6 +157,15 @@ def test_personal_data_handles_all_rows(documents, empty):
     assert personal.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_in_other_formats_is_added(spark):
+    # All addresses and numbers are made up for the test.
+    known = [f"user{n}@example.org, +49 30 {5550000 + n}, 4000 0000 0000 {1000 + 10 * n + (n % 3)}" for n in range(200)]
+    texts = ["write to mary at example dot org", "ring 555-123-4567 today", "host 192.168.100.200 is up", "net 192.168.100.x", "+1 (555) 123-4567"]
+    rows = spark.createDataFrame(list(enumerate([*texts, *known])), "doc_id long, text string")
+    found = {row["doc_id"]: [tuple(span) for span in row["spans"]] for row in personal.find_personal_data(rows).where("doc_id < 5").collect()}
+    assert found == {0: [(0, 9, 32)], 1: [(3, 5, 17)], 2: [(1, 5, 20)], 3: [], 4: [(3, 0, 17)]}
+
+
 @pytest.mark.parametrize("rule", [neardup.Rule(4, 85), neardup.Rule()])
 def test_near_duplicates_match_brute_force(documents, empty, rule):
     texts, sets = texts_of(documents), []
