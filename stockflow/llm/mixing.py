@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.tables import read_documents
+from stockflow.session import materialize
 
-UNKNOWN, OTHER = "(none)", "(other)"
-# Values of an attribute with a target of their own; rarer ones share one.
-NAMED_VALUES = 200
+UNKNOWN = "(none)"
 ATTRIBUTES = ("mix_source", "mix_lang", "mix_topic")
 
 
@@ -26,58 +25,54 @@ def document_topic(text: Column) -> Column:
             .when(text.contains(" | "), "tabular").otherwise("prose"))
 
 
-def tempered_shares(tokens: dict[str, float], exponent: float) -> dict[str, float]:
-    """Target shares in proportion to a power of the token counts; an exponent
-    below 1 raises rare values, 0 makes all equal."""
-    raised = {value: count ** exponent for value, count in tokens.items() if count > 0}
-    total = sum(raised.values())
-    return {value: weight / total for value, weight in raised.items()}
+def tempered_shares(cells: DataFrame, attribute: str, exponent: float) -> DataFrame:
+    """Target ``share`` of every value of an attribute, in proportion to a power
+    of its token count; an exponent below 1 raises rare values, 0 makes all equal."""
+    raised = cells.groupBy(attribute).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").select(attribute, F.pow("tokens", F.lit(exponent)).alias("raised"))
+    return raised.crossJoin(F.broadcast(raised.agg(F.sum("raised").alias("total")))).select(attribute, (F.col("raised") / F.col("total")).alias("share"))
 
 
-def rake(cells: dict[tuple, float], targets: list[dict[str, float]], rounds: int = 200, tolerance: float = 1e-6) -> dict[tuple, float]:
-    """Scale cell weights until each attribute's shares meet its targets.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """Scale cells until each attribute's shares meet its targets.
 
-    Values without a target keep weight 0. Stops when no scaling differs from
-    1 by more than ``tolerance``, or after ``rounds``.
+    ``cells`` has a column per attribute and ``tokens``; a target has a ``share``
+    per value of its attribute. Returns the cells that have tokens and a target,
+    with their ``fitted`` share. Stops when no scaling differs from 1 by more
+    than ``tolerance``, or after ``rounds``.
     """
-    fitted = {cell: float(weight) for cell, weight in cells.items() if weight > 0}
+    fitted = cells.where("tokens > 0").withColumn("fitted", F.col("tokens").cast("double"))
     for _ in range(rounds):
-        change = 0.0
-        for place, target in enumerate(targets):
-            sums: dict[str, float] = {}
-            for cell, weight in fitted.items():
-                sums[cell[place]] = sums.get(cell[place], 0.0) + weight
-            total = sum(sums.values())
-            scale = {value: target.get(value, 0.0) * total / weight if weight else 0.0 for value, weight in sums.items()}
-            change = max([change, *(abs(factor - 1) for factor in scale.values())])
-            fitted = {cell: weight * scale[cell[place]] for cell, weight in fitted.items()}
-        if change < tolerance:
+        scaled = fitted.withColumn("change", F.lit(0.0))
+        for attribute, target in targets.items():
+            sums = scaled.groupBy(attribute).agg(F.sum("fitted").alias("weight"))
+            scale = sums.join(target, attribute).select(attribute, (F.col("share") / F.col("weight")).alias("scale"))
+            scaled = scaled.join(scale, attribute).withColumns({
+                "fitted": F.col("fitted") * F.col("scale"), "change": F.greatest("change", F.abs(F.col("scale") - 1))}).drop("scale")
+        # Written once a round, so that plans do not grow with the rounds.
+        fitted = materialize(scaled, "raked-cells")
+        if (fitted.agg(F.max("change")).first()[0] or 0.0) < tolerance:
             break
-    return fitted
+    return fitted.drop("change")
 
 
-def keep_probabilities(cells: dict[tuple, float], fitted: dict[tuple, float], kept_share: float) -> dict[tuple, float]:
-    """Per cell the probability of keeping a document, so that ``kept_share``
+def keep_probabilities(cells: DataFrame, fitted: DataFrame, kept_share: float) -> DataFrame:
+    """Per cell the ``keep_probability`` of a document, so that ``kept_share``
     of all tokens is expected to stay. Cells that are short of their target
     weight are kept whole."""
-    total = sum(cells.values())
-    ratio = {cell: fitted.get(cell, 0.0) / weight if weight else 1.0 for cell, weight in cells.items()}
-    low, high = 0.0, 1e12
-    for _ in range(200):
-        scale = (low + high) / 2
-        if sum(min(1.0, scale * ratio[cell]) * weight for cell, weight in cells.items()) < kept_share * total:
-            low = scale
-        else:
-            high = scale
-    return {cell: min(1.0, high * ratio[cell]) for cell in cells}
-
-
-def _with_named_values(documents: DataFrame, column: str, values: Column) -> DataFrame:
-    """Add ``column``: the value, or OTHER unless it is among the most frequent."""
-    value = F.coalesce(values.cast("string"), F.lit(UNKNOWN))
-    frequent = documents.groupBy(value.alias("value")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "value").limit(NAMED_VALUES)
-    named = [row["value"] for row in frequent.collect()]
-    return documents.withColumn(column, F.when(value.isin(named), value).otherwise(OTHER) if named else value)
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    names = [name for name in cells.columns if name != "tokens"]
+    ratio = F.when(F.col("tokens") > 0, F.coalesce("fitted", F.lit(0.0)) * float(total) / F.col("tokens")).otherwise(1.0)
+    rated = materialize(cells.join(fitted.drop("tokens"), names, "left").withColumn("ratio", ratio).drop("fitted"), "rated-cells")
+    scale, whole = 0.0, -1
+    while total:
+        full = F.col("ratio") * scale >= 1
+        row = rated.where("tokens > 0").agg(F.count_if(full), F.sum(F.when(full, F.col("tokens")).otherwise(0)),
+                                            F.sum(F.when(full, 0.0).otherwise(F.col("ratio") * F.col("tokens")))).first()
+        # Each step raises the scale, until no further cell is kept whole.
+        if row[0] <= whole or not row[2]:
+            break
+        whole, scale = row[0], max(scale, (kept_share * total - row[1]) / row[2])
+    return rated.select(*names, F.least(F.lit(1.0), F.col("ratio") * scale).alias("keep_probability"))
 
 
 def mix_documents(documents: DataFrame, exponents: tuple[float, float, float] = (0.7, 0.7, 0.9),
@@ -91,26 +86,16 @@ def mix_documents(documents: DataFrame, exponents: tuple[float, float, float] =
     has no tokens and goes with its cell. Columns with the names of the
     results are replaced.
     """
-    spark = documents.sparkSession
     results = (*ATTRIBUTES, "tokens", "keep_probability", "selected")
     text = F.coalesce(F.col("text"), F.lit(""))
-    labelled = _with_named_values(documents.drop(*results), "mix_source", F.col("source"))
-    labelled = _with_named_values(labelled, "mix_lang", F.col("lang"))
-    labelled = labelled.withColumns({"mix_topic": document_topic(text), "tokens": F.regexp_count(text, F.lit(r"\S+")).cast("long")})
-    # At most NAMED_VALUES + 1 sources and languages, and four topics.
-    cells = {tuple(row[name] for name in ATTRIBUTES): float(row["tokens"])
-             for row in labelled.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens")).collect()}
-    targets = []
-    for place, exponent in enumerate(exponents):
-        sums: dict[str, float] = {}
-        for cell, weight in cells.items():
-            sums[cell[place]] = sums.get(cell[place], 0.0) + weight
-        targets.append(tempered_shares(sums, exponent))
-    chances = keep_probabilities(cells, rake(cells, targets), kept_share)
-    plan = spark.createDataFrame([(*cell, chance) for cell, chance in chances.items()],
-                                 ", ".join(f"{name} string" for name in ATTRIBUTES) + ", keep_probability double")
+    labelled = documents.drop(*results).withColumns({
+        "mix_source": F.coalesce(F.col("source").cast("string"), F.lit(UNKNOWN)), "mix_lang": F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)),
+        "mix_topic": document_topic(text), "tokens": F.regexp_count(text, F.lit(r"\S+")).cast("long")})
+    cells = materialize(labelled.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens")), "cells")
+    targets = {name: materialize(tempered_shares(cells, name, exponent), "target-shares") for name, exponent in zip(ATTRIBUTES, exponents)}
+    plan = keep_probabilities(cells, rake(cells, targets), kept_share)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), text), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(F.broadcast(plan), list(ATTRIBUTES)).withColumn("selected", draw < F.col("keep_probability"))
+    return labelled.join(plan, list(ATTRIBUTES)).withColumn("selected", draw < F.col("keep_probability"))
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -187,8 +187,11 @@ def test_near_duplicates_match_brute_force(documents, empty, rule):
     assert neardup.group_near_duplicates(empty, rule).count() == 0
 
 
-def test_raking_meets_its_targets(documents, empty):
-    fitted = mixing.rake({("a", "x"): 10, ("a", "y"): 30, ("b", "x"): 40, ("b", "y"): 20}, [{"a": 0.5, "b": 0.5}, {"x": 0.2, "y": 0.8}])
+def test_raking_meets_its_targets(spark, documents, empty):
+    cells = spark.createDataFrame([("a", "x", 10), ("a", "y", 30), ("b", "x", 40), ("b", "y", 20)], "first string, second string, tokens long")
+    targets = {"first": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "first string, share double"),
+               "second": spark.createDataFrame([("x", 0.2), ("y", 0.8)], "second string, share double")}
+    fitted = {(row["first"], row["second"]): row["fitted"] for row in mixing.rake(cells, targets).collect()}
     total = sum(fitted.values())
     assert sum(weight for (first, _), weight in fitted.items() if first == "a") / total == pytest.approx(0.5, abs=1e-4)
     assert sum(weight for (_, second), weight in fitted.items() if second == "x") / total == pytest.approx(0.2, abs=1e-4)
@@ -196,6 +199,13 @@ def test_raking_meets_its_targets(documents, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_every_source_has_a_target_of_its_own(spark):
+    rows = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.concat(F.lit("site"), F.col("id") % 300).alias("source"), F.lit("xx").alias("lang"))
+    mixed = mixing.mix_documents(rows).collect()
+    assert len(mixed) == 600 and {row["mix_source"] for row in mixed} == {f"site{n}" for n in range(300)}
+    assert all(row["keep_probability"] == pytest.approx(0.6) for row in mixed)
+
+
 def test_fingerprints_and_edits(documents, empty):
     texts = sorted(texts_of(documents), key=lambda row: (-(1 << 63) if row[0] is None else row[0]), reverse=True)
     edited = defaultdict(set)
