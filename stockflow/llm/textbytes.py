@@ -54,13 +54,18 @@ class TextSlice:
 
     def prefix_hashes(self, byte_values: np.ndarray) -> np.ndarray:
         """Running polynomial hashes; ``gram_hashes`` takes differences of them."""
-        running = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(byte_values[self.data] * _table_of_powers(_MULTIPLIER, len(self.data)), out=running[1:])
-        return running
+        return running_hashes(byte_values[self.data])
+
+
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """Running polynomial hashes of 64-bit values, for ``gram_hashes``."""
+    running = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _table_of_powers(_MULTIPLIER, len(values)), out=running[1:])
+    return running
 
 
 def gram_hashes(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte strings [start, end), equal for equal strings."""
+    """Hashes of the strings [start, end), equal for equal strings."""
     inverse = _table_of_powers(_INVERSE, len(running))
     return mix((running[ends] - running[starts]) * inverse[starts])
 
@@ -114,11 +119,13 @@ class Words:
     hashes: np.ndarray
 
 
-def find_words(piece: TextSlice, separators: np.ndarray = WHITE_SPACE, kinds: np.ndarray | None = None) -> Words:
+def find_words(piece: TextSlice, separators: np.ndarray = WHITE_SPACE, kinds: np.ndarray | None = None,
+               byte_values: np.ndarray = FOLDED) -> Words:
     """Maximal runs of bytes that are no separators; no word crosses documents.
 
     With ``kinds`` (a number per byte value) a word also ends where the kind
-    changes, unless one of the two kinds is 0.
+    changes, unless one of the two kinds is 0. ``byte_values`` decides which
+    words are hashed alike, by default those that differ in ASCII case only.
     """
     inside = np.zeros(len(piece.data) + 1, bool)
     inside[:-1] = ~separators[piece.data]
@@ -134,7 +141,7 @@ def find_words(piece: TextSlice, separators: np.ndarray = WHITE_SPACE, kinds: np
     finishes[1:] = inside[:-1] & (~inside[1:] | begins[1:])
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
     documents = np.searchsorted(piece.offsets, starts, side="right") - 1
-    return Words(starts, ends, documents, gram_hashes(piece.prefix_hashes(FOLDED), starts, ends))
+    return Words(starts, ends, documents, gram_hashes(piece.prefix_hashes(byte_values), starts, ends))
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
