@@ -110,6 +110,16 @@ GROUP BY 1
 """
 
 
+# DuckDB SQL for the published closing values of every item over time.
+CENTRAL_VALUE_HISTORY_SQL = """
+WITH c AS (SELECT CAST(stock_date AS DATE) AS stock_date, item_name, arg_max(closing_value, id) AS closing_value
+           FROM central_stock GROUP BY 1, 2)
+SELECT item_name, stock_date, closing_value, lag(stock_date) OVER w AS previous_date,
+       lag(closing_value) OVER w AS previous_value, CAST(closing_value - lag(closing_value) OVER w AS DECIMAL(11,2)) AS change
+FROM c WINDOW w AS (PARTITION BY item_name ORDER BY stock_date)
+"""
+
+
 def duplicate_stock_keys(source: DataFrame) -> DataFrame:
     """Day-warehouse-item keys held by two or more source rows, with the
     number of distinct quantity/price versions and the id range."""
@@ -242,3 +252,12 @@ def negative_closing_rows(source: DataFrame) -> DataFrame:
         day_key("stock_date").alias("stock_date"),
         closing_quantity().alias("closing_stock"),
     ).where(F.col("closing_stock") < 0)
+
+
+def central_value_history(central: DataFrame) -> DataFrame:
+    """Per item and published day, the latest row's closing value and how it
+    changed since the item's previous published day (null on its first)."""
+    before = Window.partitionBy("item_name").orderBy("stock_date")
+    rows = central_latest_rows(central).select("item_name", "stock_date", "closing_value").select(
+        "*", F.lag("stock_date").over(before).alias("previous_date"), F.lag("closing_value").over(before).alias("previous_value"))
+    return rows.withColumn("change", (F.col("closing_value") - F.col("previous_value")).cast("decimal(11,2)"))

@@ -20,8 +20,8 @@ WITH d AS (
          CAST(sum(CAST(opening_stock AS BIGINT) + receipts - issues) AS BIGINT) AS closing_stock,
          CAST(sum((CAST(opening_stock AS BIGINT) + receipts - issues) * unit_value) AS DECIMAL(38,2)) AS closing_value
   FROM (SELECT * FROM stock_entries WHERE item_name IS NOT NULL
-        QUALIFY upper(trim(warehouse_id)) = 'HUB-0000'
-             OR id = max(id) OVER (PARTITION BY warehouse_id, item_name, CAST(stock_date AS DATE)))
+        QUALIFY id = max(id) OVER (PARTITION BY warehouse_id, item_name, CAST(stock_date AS DATE),
+          CASE WHEN upper(trim(warehouse_id)) = 'HUB-0000' THEN (stock_date, opening_stock, receipts, issues, unit_value) END))
   GROUP BY 1, 2, 3
 )
 SELECT warehouse_id, item_name, stock_date AS last_day, closing_stock, closing_value
@@ -36,8 +36,8 @@ WITH d AS (
          CAST(sum(opening_stock) AS BIGINT) AS opening_stock,
          CAST(sum(CAST(opening_stock AS BIGINT) + receipts - issues) AS BIGINT) AS closing_stock
   FROM (SELECT * FROM stock_entries WHERE item_name IS NOT NULL
-        QUALIFY upper(trim(warehouse_id)) = 'HUB-0000'
-             OR id = max(id) OVER (PARTITION BY warehouse_id, item_name, CAST(stock_date AS DATE)))
+        QUALIFY id = max(id) OVER (PARTITION BY warehouse_id, item_name, CAST(stock_date AS DATE),
+          CASE WHEN upper(trim(warehouse_id)) = 'HUB-0000' THEN (stock_date, opening_stock, receipts, issues, unit_value) END))
   GROUP BY 1, 2, 3
 ), p AS (
   SELECT *, lag(stock_date) OVER w AS previous_day, lag(closing_stock) OVER w AS previous_closing
@@ -56,12 +56,12 @@ BIN_WAREHOUSES = ("HUB-0000",)
 
 def _daily_positions(source: DataFrame) -> DataFrame:
     """One row per warehouse, item and day. The last entry of a day stands: it
-    repeats or corrects the earlier ones. Only bins are added up."""
-    rows = source.where(F.col("item_name").isNotNull()).withColumn("stock_date", day_key("stock_date"))
-    bin_id = F.when(F.upper(F.trim("warehouse_id")).isin(*BIN_WAREHOUSES), F.col("id"))
-    entry = F.struct("opening_stock", "receipts", "issues", "unit_value")
-    rows = rows.groupBy("warehouse_id", "item_name", "stock_date", bin_id.alias("bin")).agg(F.max_by(entry, "id").alias("entry"))
-    rows = rows.select("warehouse_id", "item_name", "stock_date", "entry.*")
+    repeats or corrects the earlier ones. Only bins are added up, of rows that
+    differ in nothing but the id one."""
+    measures = ["opening_stock", "receipts", "issues", "unit_value"]
+    bin_row = F.when(F.upper(F.trim("warehouse_id")).isin(*BIN_WAREHOUSES), F.struct("stock_date", *measures))
+    rows = source.where(F.col("item_name").isNotNull()).groupBy("warehouse_id", "item_name", day_key("stock_date").alias("day"), bin_row.alias("bin"))
+    rows = rows.agg(F.max_by(F.struct(*measures), "id").alias("entry")).select("warehouse_id", "item_name", F.col("day").alias("stock_date"), "entry.*")
     return rows.groupBy("warehouse_id", "item_name", "stock_date").agg(
         F.sum(F.col("opening_stock").cast("bigint")).alias("opening_stock"),
         F.sum(closing_quantity()).alias("closing_stock"),

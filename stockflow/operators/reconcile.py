@@ -121,6 +121,18 @@ FROM c FULL OUTER JOIN f ON c.stock_date = f.stock_date AND c.item_name IS NOT D
 """
 
 
+# DuckDB SQL for the weeks whose stock still has to be requested.
+LAKE_PENDING_UPLOADS_SQL = """
+WITH d AS (SELECT warehouse_id, CAST(stock_date AS DATE) AS day, count(*) AS n FROM stock_entries GROUP BY 1, 2)
+SELECT warehouse_id, CAST(date_trunc('week', day - 1) AS DATE) + 1 AS week_start, min(day) AS first_day, max(day) AS last_day,
+       count(*) AS days, CAST(sum(n) AS BIGINT) AS rows
+FROM d
+WHERE NOT EXISTS (SELECT 1 FROM landed_stock l WHERE l.warehouse_id = d.warehouse_id AND l.stock_date = d.day)
+  AND NOT EXISTS (SELECT 1 FROM upload_requests r WHERE r.warehouse_id = d.warehouse_id AND d.day BETWEEN r.start_date AND r.end_date)
+GROUP BY 1, 2
+"""
+
+
 def lake_total_count(lake: DataFrame) -> DataFrame:
     """All lake rows, repeats included, as a one-row table."""
     return lake.agg(F.count(F.lit(1)).alias("rows"))
@@ -227,11 +239,20 @@ def uncovered_source_days(source: DataFrame, lake: DataFrame, requests: DataFram
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     landed = lake.select("warehouse_id", "stock_date").distinct()
-    covered = request_days(requests).select("warehouse_id", F.col("day").alias("stock_date")).distinct()
+    covered = request_days(requests, source).select("warehouse_id", F.col("day").alias("stock_date")).distinct()
     not_landed = per_day.join(landed, ["warehouse_id", "stock_date"], "left_anti")
     return not_landed.join(covered, ["warehouse_id", "stock_date"], "left_anti")
 
 
+def lake_pending_uploads(source: DataFrame, lake: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per warehouse and week (Tuesday to Monday, as requests are made) the
+    first and last uncovered source day, their number and their rows."""
+    week = F.next_day(F.date_sub("stock_date", 7), "Tue").alias("week_start")
+    return uncovered_source_days(source, lake, requests).groupBy("warehouse_id", week).agg(
+        F.min("stock_date").alias("first_day"), F.max("stock_date").alias("last_day"),
+        F.count(F.lit(1)).alias("days"), F.sum("rows").alias("rows"))
+
+
 def reconcile_central_with_lake(central: DataFrame, lake: DataFrame) -> DataFrame:
     """Per day and item on the days the central table has published: whether
     the latest central row and a fresh lake summary agree.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import approx, duplicates, positions, quality, reconcile, requests, summary, timeline
+from stockflow.operators import approx, duplicates, onhand, positions, quality, reconcile, requests, summary, timeline
 from stockflow.functions.columns import in_date_range
 from stockflow.sources.lake import read_lake
 from stockflow.sources.tables import (
@@ -211,3 +211,35 @@ def current_stock_positions(spark: SparkSession, folder: str) -> DataFrame:
 def stock_continuity_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Days whose opening stock was not carried over from the previous day."""
     return positions.stock_continuity_breaks(read_stock_entries(spark, folder))
+
+
+def lake_pending_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks of each warehouse that are neither landed nor requested yet."""
+    return reconcile.lake_pending_uploads(
+        read_stock_entries(spark, folder), _lake(spark, folder), read_upload_requests(spark, folder)
+    )
+
+
+def central_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Published closing value of every item over time, with its changes."""
+    return duplicates.central_value_history(read_central_stock(spark, folder))
+
+
+def carried_forward_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Company-wide stock per day and item; missing reports keep their stock."""
+    return onhand.carried_forward_stock(read_stock_entries(spark, folder))
+
+
+def monthly_stock_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end statement per warehouse and item."""
+    return onhand.monthly_stock_statement(read_stock_entries(spark, folder))
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each warehouse's stock lasts at the rate of its last 28 days."""
+    return onhand.stock_cover_days(read_stock_entries(spark, folder))
+
+
+def stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """How long ago each warehouse received the stock it still holds."""
+    return onhand.stock_ageing(read_stock_entries(spark, folder))
