@@ -9,9 +9,9 @@ the full sets.
 
 Points meet only where the documents could reach the threshold at all: in a
 common order of all shingles, two sets that similar share one of their first
-few (prefix filtering). Frequent shingles come last in that order, so a
-passage that many documents quote brings none of them together. Equal sets
-are one point. Large groups of copies are first tied together through a few
+few (prefix filtering), and fewer still are needed of the smaller one. Frequent
+shingles come last in that order, so a passage that many documents quote
+brings none of them together. Equal sets are one point. Large groups of copies are first tied together through a few
 hubs; the tree then searches only for links between what is still apart.
 """
 
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import connected_components
@@ -54,6 +54,13 @@ class Rule:
         """Shared shingles needed for two sets of this total size to link."""
         return -(-self.percent * sizes // (100 + self.percent))
 
+    @property
+    def finds_larger(self) -> Column:
+        """Whether a set's shingle at ``place`` is among those that it shares
+        with every linked set of its size or larger."""
+        share = 100 + self.percent
+        return F.expr(f"place <= n_shingles - ({2 * self.percent} * n_shingles + {share - 1}) div {share}")
+
 
 def shingle_sets(piece: TextSlice, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every document of a slice: document number and
@@ -63,6 +70,14 @@ def shingle_sets(piece: TextSlice, words: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> _BITS).astype(np.int64), keys & _MASK
 
 
+def count_points(counts: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """Points from their stored counts, one byte per group, of which 255 may
+    stand for more. What is missing in total is a further coordinate; that
+    keeps the sum of minima an upper bound."""
+    points = np.frombuffer(b"".join(counts.to_pylist()), np.uint8).reshape(-1, GROUPS)
+    return np.column_stack([points, sizes - points.sum(axis=1, dtype=np.int64)]).astype(np.uint32)
+
+
 def common_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, and in how many documents each is.
 
@@ -108,7 +123,7 @@ def sketch_documents(documents: DataFrame, rule: Rule) -> DataFrame:
                 set_ids = np.zeros(len(piece), np.uint64)
                 np.add.at(set_ids, owner, mix(shingles + np.uint64(1)))
                 points = np.bincount(owner * GROUPS + (shingles % np.uint64(GROUPS)).astype(np.int64), minlength=len(piece) * GROUPS)
-                points = points.reshape(len(piece), GROUPS).astype("<u4")
+                points = np.minimum(points.reshape(len(piece), GROUPS), 255).astype(np.uint8)
                 level = np.zeros(len(shingles), np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
@@ -158,23 +173,20 @@ class CountTree:
 
 
 def _search_groups(rule: Rule):
-    """Pairs of different components within each run of rows of one shingle.
-
-    A pair that meets at several shingles is reported at the least one only.
-    """
+    """Pairs of different components within each run of rows of one shingle."""
 
-    def pairs(shingle_rows: dict[str, np.ndarray], earlier: list[np.ndarray]) -> np.ndarray:
-        ids, parts, sizes, points = (shingle_rows[name] for name in ("set_id", "component", "n_shingles", "counts"))
-        found = []
+    def pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, early: np.ndarray, points: np.ndarray) -> np.ndarray:
+        found = [np.zeros((0, 2), np.int64)]
         tree = CountTree(points, sizes)
         # The largest component needs no search of its own: its partners search.
         names, counts = np.unique(parts, return_counts=True)
         for number in np.flatnonzero(parts != names[counts.argmax()]):
             near = tree.search(points[number], int(sizes[number]), rule)
-            near = near[parts[near] != parts[number]]
-            near = np.array([other for other in near.tolist() if not len(np.intersect1d(earlier[other], earlier[number], assume_unique=True))], np.int64)
+            # The smaller set of a linked pair has the shingle early in some run.
+            meets = early[near] & (sizes[near] <= sizes[number]) | early[number] & (sizes[near] >= sizes[number])
+            near = near[(parts[near] != parts[number]) & meets]
             found.append(np.stack([np.maximum(ids[near], ids[number]), np.minimum(ids[near], ids[number])], axis=1))
-        return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        return np.concatenate(found)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -185,13 +197,9 @@ def _search_groups(rule: Rule):
             shingles = table["shingle"].to_numpy()
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(shingles)) + 1, [len(shingles)]])
             ends = cuts[1:] if batch is None else cuts[1:-1]
-            columns = {name: table[name].to_numpy() for name in ("set_id", "component", "n_shingles")}
-            columns["counts"] = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").reshape(-1, GROUPS)
-            lists = table["earlier"].combine_chunks()
-            list_at, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-            earlier = [values[a:b] for a, b in zip(list_at[:-1].tolist(), list_at[1:].tolist())]
-            found = [pairs({name: column[a:b] for name, column in columns.items()}, earlier[a:b])
-                     for a, b in zip(cuts, ends) if b - a > 1]
+            columns = [table[name].to_numpy() for name in ("set_id", "component", "n_shingles", "early")]
+            columns.append(count_points(table["counts"], columns[2]))
+            found = [pairs(*(column[a:b] for column in columns)) for a, b in zip(cuts, ends) if b - a > 1]
             rest = table.slice(int(ends[-1])) if len(ends) else table
             if found:
                 each = np.unique(np.concatenate(found), axis=0)
@@ -204,12 +212,13 @@ def _bounded(pairs: DataFrame, points: DataFrame, rule: Rule) -> DataFrame:
     """Pairs whose count vectors allow a link."""
 
     @F.arrow_udf("boolean")
-    def possible(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(side.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for side in (left, right))
-        return pa.array(np.minimum(a, b).sum(axis=1) >= rule.least_shared(a.sum(axis=1) + b.sum(axis=1)))
+    def possible(left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array) -> pa.Array:
+        a, b = left_sizes.to_numpy(), right_sizes.to_numpy()
+        bound = np.minimum(count_points(left, a), count_points(right, b)).sum(axis=1, dtype=np.int64)
+        return pa.array(bound >= rule.least_shared(a + b))
 
-    left, right = (points.select(F.col("set_id").alias(side), F.col("counts").alias(f"counts_{side}")) for side in "ab")
-    return pairs.join(left, "a").join(right, "b").where(possible("counts_a", "counts_b")).select("a", "b")
+    left, right = (points.select(F.col("set_id").alias(side), F.col("counts").alias(f"counts_{side}"), F.col("n_shingles").alias(f"size_{side}")) for side in "ab")
+    return pairs.join(left, "a").join(right, "b").where(possible("counts_a", "counts_b", "size_a", "size_b")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, examples: DataFrame, rule: Rule) -> DataFrame:
@@ -244,11 +253,12 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     sketches = materialize(sketch_documents(documents, rule), "sketches")
     nodes = materialize(sketches.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("prefix").alias("prefix")), "sets")
-    postings = nodes.select("set_id", F.explode("prefix").alias("shingle"))
-    hubs = [F.min_by("set_id", F.xxhash64(F.lit(seed), "set_id")).alias(f"hub_{seed}") for seed in range(HUBS)]
-    groups = postings.groupBy("shingle").agg(F.count("*").alias("n"), *hubs).where("n > 1")
-    met = materialize(postings.join(groups, "shingle"), "postings")
-    spokes = met.select("set_id", F.explode(F.array(*[f"hub_{seed}" for seed in range(HUBS)])).alias("hub")).where("set_id <> hub")
+    postings = nodes.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle")).select("set_id", "shingle", rule.finds_larger.alias("early"))
+    groups = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.max("early").alias("any_early")).where("n > 1 and any_early")
+    met = materialize(postings.join(groups.drop("any_early"), "shingle"), "postings")
+    # Hubs are picked among the few shingles that are left.
+    hubs = met.groupBy("shingle").agg(*[F.min_by("set_id", F.xxhash64(F.lit(seed), "set_id")).alias(f"hub_{seed}") for seed in range(HUBS)])
+    spokes = met.join(hubs, "shingle").select("set_id", F.explode(F.array(*[f"hub_{seed}" for seed in range(HUBS)])).alias("hub")).where("set_id <> hub")
     spokes = spokes.select(F.greatest("set_id", "hub").alias("a"), F.least("set_id", "hub").alias("b")).distinct()
     examples = nodes.select("set_id", "doc_id")
     tried = materialize(_bounded(spokes, nodes, rule), "pairs")
@@ -256,14 +266,11 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     parts = connected_components(near)
 
     # A pair that met alone has been tried already.
-    placed = met.where("n > 2").select("shingle", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = met.where("n > 2").select("shingle", "set_id", "early").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("shingle")
-    meetings = materialize(placed.join(apart, "shingle").select("shingle", "set_id", "component"), "meetings")
-    # A set takes along only the smaller shingles at which it is searched as well.
-    places = meetings.groupBy("set_id").agg(F.collect_set("shingle").alias("places"))
-    searched = meetings.join(places, "set_id").join(nodes.select("set_id", "n_shingles", "counts"), "set_id")
-    searched = searched.withColumn("earlier", F.filter("places", lambda place: place < F.col("shingle"))).drop("places")
+    meetings = materialize(placed.join(apart, "shingle").select("shingle", "set_id", "early", "component"), "meetings")
+    searched = meetings.join(nodes.select("set_id", "n_shingles", "counts"), "set_id")
     searched = searched.repartition("shingle").sortWithinPartitions("shingle")
     more = materialize(searched.mapInArrow(_search_groups(rule), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
     links = near.union(_verified(more, documents, examples, rule))
