@@ -254,8 +254,8 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     nodes = materialize(sketches.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("prefix").alias("prefix")), "sets")
     postings = nodes.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle")).select("set_id", "shingle", rule.finds_larger.alias("early"))
-    groups = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.max("early").alias("any_early")).where("n > 1 and any_early")
-    met = materialize(postings.join(groups.drop("any_early"), "shingle"), "postings")
+    groups = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.max("early").alias("any_early")).where("n > 1")
+    met = materialize(postings.join(groups, "shingle"), "postings")
     # Hubs are picked among the few shingles that are left.
     hubs = met.groupBy("shingle").agg(*[F.min_by("set_id", F.xxhash64(F.lit(seed), "set_id")).alias(f"hub_{seed}") for seed in range(HUBS)])
     spokes = met.join(hubs, "shingle").select("set_id", F.explode(F.array(*[f"hub_{seed}" for seed in range(HUBS)])).alias("hub")).where("set_id <> hub")
@@ -265,8 +265,9 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     near = materialize(_verified(tried, documents, examples, rule), "near")
     parts = connected_components(near)
 
-    # A pair that met alone has been tried already.
-    placed = met.where("n > 2").select("shingle", "set_id", "early").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # A pair that met alone has been tried already, and without an early shingle
+    # there is no link to find.
+    placed = met.where("n > 2 and any_early").select("shingle", "set_id", "early").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("shingle")
     meetings = materialize(placed.join(apart, "shingle").select("shingle", "set_id", "early", "component"), "meetings")
