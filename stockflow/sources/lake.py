@@ -5,6 +5,11 @@ Reads always pass the declared schema, so warehouse ids such as ``00007`` and
 rebalance rows by the partition columns first: each task then writes few
 files, and adaptive execution splits a partition that holds a hot warehouse
 or day instead of leaving it to one task.
+
+Streams land their micro-batches beside the lake, in ``<lake>-landed``: each
+in a folder of its own with the same partitions, which counts once its commit
+marker is written. Reads of the lake include them. Before partitions of the
+lake are replaced, landed batches are folded into it.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow import schemas
 from stockflow.sources.markers import read_marker, unique_folder, write_marker
@@ -22,12 +28,7 @@ APPEND = "append"
 REPLACE = "replace"
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Every lake row, repeats included, with the declared lake types.
-
-    A lake that does not exist yet reads as an empty table with the same
-    columns.
-    """
+def _read_folder(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(schemas.LAKE_SCHEMA).parquet(path)
     except AnalysisException as error:
@@ -36,6 +37,25 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def _read_landed(spark: SparkSession, path: str, batches: list[str]) -> DataFrame:
+    root = f"{path.rstrip('/')}-landed/rows"
+    schema = T.StructType([*schemas.LAKE_SCHEMA.fields, T.StructField("batch", T.StringType())])
+    found = spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/batch={batch}" for batch in batches])
+    return found.select(*schemas.LAKE_COLUMNS)
+
+
+def read_lake(spark: SparkSession, path: str) -> DataFrame:
+    """Every lake row, repeats and landed batches included, with the declared
+    lake types.
+
+    A lake that does not exist yet reads as an empty table with the same
+    columns.
+    """
+    lake = _read_folder(spark, path).select(*schemas.LAKE_COLUMNS)
+    landed = _landed_batches(spark, path)
+    return lake.union(_read_landed(spark, path, landed)) if landed else lake
+
+
 def lake_schema_text(spark: SparkSession, path: str) -> str:
     """The schema the lake is read with, as a tree string."""
     return read_lake(spark, path).schema.treeString()
@@ -88,6 +108,12 @@ def write_lake(df: DataFrame, path: str, mode: str = APPEND,
     files and adaptive execution splits a skewed directory over several
     tasks. The count is observed during the write, so the input is read once.
     """
+    if mode == REPLACE:
+        fold_landed(df.sparkSession, path)
+    return _write(df, path, mode, partition_by)
+
+
+def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None) -> int:
     partition_by = partition_by or schemas.LAKE_PARTITION_COLUMNS
     observation = Observation()
     rows = (
@@ -168,46 +194,59 @@ def dedupe_lake(spark: SparkSession, path: str, staging: str) -> DataFrame:
     return report
 
 
-def stage_append(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> str:
-    """Stage the partitions ``rows`` touch, whole: their current lake rows
-    plus the new ones, in a new folder under ``staging``. Returns the staged
-    folder; if ``staging`` already holds a completed stage, that one is
-    returned and nothing is written."""
-    staged = read_marker(spark, f"{staging}/staged")
-    if staged is not None:
-        return staged
-    new = rows.select(*schemas.LAKE_COLUMNS)
-    touched = new.select(*schemas.LAKE_PARTITION_COLUMNS).distinct()
-    current = read_lake(spark, lake_path).join(touched, schemas.LAKE_PARTITION_COLUMNS, "left_semi")
-    folder = unique_folder(f"{staging}/rows")
-    current.unionByName(new).write.parquet(folder)
-    write_marker(spark, f"{staging}/staged", folder)
-    return folder
-
-
-def apply_stage(spark: SparkSession, lake_path: str, staged: str) -> None:
-    """Overwrite the staged partitions of the lake from the staged folder;
-    repeating it changes nothing."""
-    write_lake(spark.read.schema(schemas.LAKE_SCHEMA).parquet(staged), lake_path, mode=REPLACE)
-
-
-def append_once(spark: SparkSession, rows: DataFrame, lake_path: str, staging: str) -> None:
-    """Append lake-shaped ``rows`` so that repeating the call with the same
-    ``staging`` folder (say after a crash at any point) appends them once.
-
-    1. Unless already staged, the partitions the rows touch are staged whole
-       (:func:`stage_append`).
-    2. Those partitions are overwritten from the stage (:func:`apply_stage`,
-       a dynamic partition overwrite, which is idempotent).
-    3. A commit marker is written; a call that finds it does nothing.
-
-    A replay after step 1 reuses the stage instead of re-reading the lake,
-    so rows already appended by an interrupted attempt are never added
-    again. The cost is rewriting the touched partitions. One writer at a
-    time per lake is assumed.
+def _marked(spark: SparkSession, path: str, kind: str) -> set[str]:
+    """The values of all markers of a kind beside the lake."""
+    try:
+        return {row["value"] for row in spark.read.text(f"{path.rstrip('/')}-landed/{kind}/*").distinct().collect()}
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return set()
+        raise
+
+
+def _landed_batches(spark: SparkSession, path: str) -> list[str]:
+    """Committed batches that are not folded into the lake yet."""
+    committed = _marked(spark, path, "committed")
+    folded = {batch for value in (_marked(spark, path, "folded") if committed else ()) for batch in value.rsplit(" ", 1)[1].split(",")}
+    return sorted(committed - folded)
+
+
+def land_once(rows: DataFrame, path: str, batch: str) -> None:
+    """Append lake-shaped ``rows`` to the lake as the batch of this name.
+
+    Only these rows are written. Repeating the call, say after a crash at any
+    point, adds nothing: a batch whose marker exists is skipped, and the
+    folder of an interrupted attempt is never read.
     """
-    if read_marker(spark, f"{staging}/committed") is not None:
+    spark, root = rows.sparkSession, f"{path.rstrip('/')}-landed"
+    if read_marker(spark, f"{root}/committed/{batch}") is not None:
         return
-    staged = stage_append(spark, rows, lake_path, staging)
-    apply_stage(spark, lake_path, staged)
-    write_marker(spark, f"{staging}/committed", staged)
+    attempt = unique_folder(batch)
+    _write(rows, f"{root}/rows/batch={attempt}", APPEND)
+    write_marker(spark, f"{root}/committed/{batch}", attempt)
+
+
+def fold_landed(spark: SparkSession, path: str) -> None:
+    """Move all landed batches into the lake's own partitions.
+
+    The partitions they touch are staged whole and then overwritten, which may
+    be repeated, so a fold that was interrupted is completed by the next one.
+    Run it while nobody reads the lake: until a fold is marked as done, its
+    rows are read twice. One writer at a time per lake is assumed.
+    """
+    root = f"{path.rstrip('/')}-landed"
+    while True:
+        open_folds = _marked(spark, path, "staged") - _marked(spark, path, "folded")
+        if not open_folds:
+            batches = _landed_batches(spark, path)
+            if not batches:
+                return
+            new, folder = _read_landed(spark, path, batches), unique_folder(f"{root}/fold")
+            touched = new.select(*schemas.LAKE_PARTITION_COLUMNS).distinct()
+            current = _read_folder(spark, path).join(touched, schemas.LAKE_PARTITION_COLUMNS, "left_semi")
+            current.select(*schemas.LAKE_COLUMNS).union(new).write.parquet(folder)
+            open_folds = {f"{folder} {','.join(batches)}"}
+            write_marker(spark, f"{root}/staged/fold", *open_folds)
+        for fold in open_folds:
+            _write(_read_folder(spark, fold.rsplit(" ", 1)[0]), path, REPLACE)
+            write_marker(spark, f"{root}/folded/fold", fold)

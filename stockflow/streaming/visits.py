@@ -1,26 +1,25 @@
 """The website-visit topic: deduplication, routing and statistics.
 
 A message may be delivered more than once; all copies share the event id and
-the earliest-arriving one (lowest ``ingest_time``) is the message. The
-deduplication is a streaming aggregation by ``event_id`` whose checkpointed
-state keeps, per event, the earliest copy seen and the micro-batches in which
-the event was first and last seen (the batch clock, ``current_timestamp``, is
-constant within a micro-batch). An event is new in a micro-batch exactly
-when it was first seen there, so every consumer below handles each event
-once, in the micro-batch that first delivered it, and writes through an
-idempotent batch log.
+the earliest-arriving one (lowest ``ingest_time``) is the message. One stream
+deduplicates the topic: its checkpointed state keeps the earliest copy of
+every event, and each micro-batch publishes the events whose earliest copy
+came with it. An earlier copy that is read later thus replaces the one
+published before. The reports on single events and the statistics are derived
+from that shared output, so they follow its corrections and keep no state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow import schemas
-from stockflow.streaming.common import BatchLog, run, stream_source
+from stockflow.streaming.common import BatchLog, latest_rows, run, stream_source
 
 EVENT_COLUMNS = [f.name for f in schemas.VISIT_EVENT_SCHEMA.fields]
 _MESSAGE_COLUMNS = [c for c in EVENT_COLUMNS if c != "event_id"]
@@ -65,53 +64,56 @@ LATE_AFTER_US = 600_000_000
 
 
 def earliest_copies(events: DataFrame) -> DataFrame:
-    """Streaming state per event id: its earliest copy and the batch clock
-    of its first and last sighting."""
+    """Streaming state per event id: its earliest copy, with the clock of the
+    micro-batch it came in (constant within one), and that of the last sighting."""
     return events.withColumn("seen_at", F.current_timestamp()).groupBy("event_id").agg(
-        F.min_by(F.struct(*_MESSAGE_COLUMNS), F.struct(*_ARRIVAL_ORDER)).alias("m"),
-        F.min("seen_at").alias("first_seen"),
+        F.min_by(F.struct(*_MESSAGE_COLUMNS, "seen_at"), F.struct(*_ARRIVAL_ORDER)).alias("m"),
         F.max("seen_at").alias("last_seen"),
     )
 
 
-def new_events(updated: DataFrame) -> DataFrame:
-    """From one micro-batch of updated state, the events first seen in it."""
-    return updated.where(F.col("first_seen") == F.col("last_seen")).select(
+def changed_events(updated: DataFrame) -> DataFrame:
+    """From one micro-batch of updated state, the events that are new or
+    whose earliest copy it brought."""
+    return updated.where(F.col("m.seen_at") == F.col("last_seen")).select(
         "event_id", *[F.col(f"m.{c}").alias(c) for c in _MESSAGE_COLUMNS]
     )
 
 
-def _run_on_new_events(spark: SparkSession, source_path: str, log: BatchLog, checkpoint: str,
-                       transform, max_files_per_trigger: int | None, max_batches: int | None) -> None:
+def deduplicate_visits(spark: SparkSession, source_path: str, output_path: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
+    """Publish every event as its earliest-arriving copy, and publish it again
+    when a still earlier copy is read."""
     events = stream_source(spark, source_path, schemas.VISIT_EVENT_SCHEMA, max_files_per_trigger)
-    writer = earliest_copies(events).writeStream.outputMode("update").foreachBatch(
-        log.sink(lambda batch, batch_id: transform(new_events(batch)))
-    )
+    log = BatchLog(output_path)
+    writer = earliest_copies(events).writeStream.outputMode("update").foreachBatch(log.sink(lambda batch, _: changed_events(batch)))
     run(writer, checkpoint, max_batches=max_batches)
 
 
-def deduplicate_visits(spark: SparkSession, source_path: str, output_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
-    """Write every event once, as its earliest-arriving copy."""
-    _run_on_new_events(spark, source_path, BatchLog(output_path), checkpoint,
-                       lambda rows: rows, max_files_per_trigger, max_batches)
+def read_deduplicated(spark: SparkSession, visits_path: str) -> DataFrame:
+    """Every event once, in its latest published form."""
+    return BatchLog(visits_path).latest(spark, schemas.VISIT_EVENT_SCHEMA, ["event_id"]).drop("batch_id")
 
 
-def read_deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
-    return BatchLog(output_path).read(spark, schemas.VISIT_EVENT_SCHEMA).drop("batch_id")
+def compact_visits(spark: SparkSession, visits_path: str) -> int | None:
+    """Fold the published batches into one snapshot with one row per event."""
+    schema = schemas.VISIT_EVENT_SCHEMA
+    return BatchLog(visits_path).compact(spark, schema, lambda rows: latest_rows(rows, schema, ["event_id"]))
 
 
-def route_long_last_actions(spark: SparkSession, source_path: str, topic_path: str, checkpoint: str,
-                            threshold_seconds: int = 600, max_files_per_trigger: int | None = None,
-                            max_batches: int | None = None) -> None:
-    """Publish each event whose last action lasted longer than the threshold
-    to the long-last-action topic, once."""
+def _publish(spark: SparkSession, visits_path: str, output_path: str, report: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace an output by the report over all deduplicated events, unless it
+    is up to date."""
+    upto = BatchLog(visits_path).last_batch(spark)
+    if upto is not None:
+        BatchLog(output_path).replace(report(read_deduplicated(spark, visits_path)), upto)
 
-    def long_ones(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("duration") > threshold_seconds).select(*LONG_ACTION_SCHEMA.fieldNames())
 
-    _run_on_new_events(spark, source_path, BatchLog(topic_path), checkpoint, long_ones,
-                       max_files_per_trigger, max_batches)
+def route_long_last_actions(spark: SparkSession, visits_path: str, topic_path: str, threshold_seconds: int = 600) -> None:
+    """Publish each deduplicated event whose last action lasted longer than
+    the threshold to the long-last-action topic, once."""
+    _publish(spark, visits_path, topic_path,
+             lambda rows: rows.where(F.col("duration") > threshold_seconds).select(*LONG_ACTION_SCHEMA.fieldNames()))
 
 
 def read_long_last_actions(spark: SparkSession, topic_path: str) -> DataFrame:
@@ -123,21 +125,12 @@ def delay_micros(later: str, earlier: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))
 
 
-def report_late_visits(spark: SparkSession, source_path: str, output_path: str, checkpoint: str,
-                       late_after_us: int = LATE_AFTER_US, max_files_per_trigger: int | None = None,
-                       max_batches: int | None = None) -> None:
-    """Report events whose earliest copy arrived more than ``late_after_us``
-    after the event happened."""
-
-    def late_ones(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn("delay_us", delay_micros("ingest_time", "event_time"))
-            .where(F.col("delay_us") > late_after_us)
-            .select(*LATE_EVENT_SCHEMA.fieldNames())
-        )
-
-    _run_on_new_events(spark, source_path, BatchLog(output_path), checkpoint, late_ones,
-                       max_files_per_trigger, max_batches)
+def report_late_visits(spark: SparkSession, visits_path: str, output_path: str, late_after_us: int = LATE_AFTER_US) -> None:
+    """Report deduplicated events that arrived more than ``late_after_us``
+    after they happened."""
+    delay = delay_micros("ingest_time", "event_time")
+    _publish(spark, visits_path, output_path,
+             lambda rows: rows.withColumn("delay_us", delay).where(F.col("delay_us") > late_after_us).select(*LATE_EVENT_SCHEMA.fieldNames()))
 
 
 def read_late_visits(spark: SparkSession, output_path: str) -> DataFrame:
@@ -156,7 +149,7 @@ def interval_start(column: str, interval: dt.timedelta) -> Column:
     return F.timestamp_add("MICROSECOND", F.floor(into_day / F.lit(micros)) * F.lit(micros), midnight)
 
 
-def visit_stats_contributions(rows: DataFrame, interval: dt.timedelta) -> DataFrame:
+def visit_stats(rows: DataFrame, interval: dt.timedelta) -> DataFrame:
     """Summed durations per interval and last action of the given events."""
     return (
         rows.withColumn("interval_timestamp", interval_start("event_time", interval))
@@ -165,31 +158,14 @@ def visit_stats_contributions(rows: DataFrame, interval: dt.timedelta) -> DataFr
     )
 
 
-def maintain_visit_stats(spark: SparkSession, source_path: str, stats_path: str, checkpoint: str,
-                         interval: dt.timedelta = dt.timedelta(minutes=1),
-                         max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
-    """Add each new event's duration to its event-time interval and last
-    action. Late events still count in their own interval."""
-    _run_on_new_events(spark, source_path, BatchLog(stats_path), checkpoint,
-                       lambda rows: visit_stats_contributions(rows, interval), max_files_per_trigger, max_batches)
-
-
-def compact_visit_stats(spark: SparkSession, stats_path: str) -> int | None:
-    """Fold the statistics' contributions into one snapshot of summed
-    durations per interval and last action."""
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("interval_timestamp", "last_action").agg(
-            F.sum("duration").alias("duration"), F.max("batch_id").alias("batch_id")
-        )
-
-    return BatchLog(stats_path).compact(spark, VISIT_STATS_SCHEMA, summed)
+def maintain_visit_stats(spark: SparkSession, visits_path: str, stats_path: str, interval: dt.timedelta = dt.timedelta(minutes=1)) -> None:
+    """Bring the visit statistics table up to date with the deduplicated
+    events. Late events count in their own interval."""
+    _publish(spark, visits_path, stats_path, lambda rows: visit_stats(rows, interval))
 
 
 def read_visit_stats(spark: SparkSession, stats_path: str) -> DataFrame:
-    """The visit statistics table: contributions of all micro-batches summed."""
-    contributions = BatchLog(stats_path).read(spark, VISIT_STATS_SCHEMA)
-    return contributions.groupBy("interval_timestamp", "last_action").agg(F.sum("duration").alias("duration"))
+    return BatchLog(stats_path).read(spark, VISIT_STATS_SCHEMA).drop("batch_id")
 
 
 def estimate_daily_visitors(spark: SparkSession, source_path: str, output_path: str, checkpoint: str,

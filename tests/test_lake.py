@@ -1,19 +1,19 @@
 """Lake round trips, reruns, compaction, deduplication and replay-safe
 appends."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import stock_rows
 from stockflow import schemas
 from stockflow.operators.summary import stock_summary, stock_summary_day_range
 from stockflow.sources.lake import (
-    append_once,
-    apply_stage,
     compact_lake,
     dedupe_lake,
+    fold_landed,
+    land_once,
     partition_file_counts,
     read_lake,
-    stage_append,
     to_lake_rows,
     write_lake,
 )
@@ -80,24 +80,37 @@ def test_dedupe_rewrites_only_repeated_partitions(spark, tmp_path):
     assert _multiset(read_lake(spark, lake)) == _multiset(rows)
 
 
-def test_append_once_survives_a_replay(spark, tmp_path):
-    lake, staging = str(tmp_path / "lake"), str(tmp_path / "stage")
+def test_a_landed_batch_counts_once_and_writes_only_its_rows(spark, tmp_path):
+    lake = str(tmp_path / "lake")
     rows = to_lake_rows(stock_rows(spark, ROWS))
-    write_lake(rows.where(F.col("id") == 1), lake)
-    batch = rows.where(F.col("id") > 1)
-    append_once(spark, batch, lake, staging)
-    append_once(spark, batch, lake, staging)
-    assert sorted(r["id"] for r in read_lake(spark, lake).collect()) == [1, 2, 3, 4]
+    write_lake(rows.where("id < 2"), lake)
+    for _ in range(2):
+        land_once(rows.where("id >= 2"), lake, "batch-1")
+    assert _multiset(read_lake(spark, lake)) == _multiset(rows)
+    assert spark.read.parquet(f"{lake}-landed/rows").count() == rows.where("id >= 2").count()
+
 
+@pytest.mark.parametrize("stop_at", [None, "overwrite", "mark"])
+def test_folding_landed_batches_survives_a_stop(spark, tmp_path, monkeypatch, stop_at):
+    from stockflow.sources import lake as module
 
-def test_append_once_replay_after_staging_reuses_the_stage(spark, tmp_path):
-    lake, staging = str(tmp_path / "lake"), str(tmp_path / "stage")
+    lake = str(tmp_path / "lake")
     rows = to_lake_rows(stock_rows(spark, ROWS))
-    write_lake(rows.where(F.col("id") == 1), lake)
-    batch = rows.where(F.col("id") == 2)
-    # An attempt that staged and overwrote the lake but stopped before its
-    # commit marker, then the replay.
-    staged = stage_append(spark, batch, lake, staging)
-    apply_stage(spark, lake, staged)
-    append_once(spark, batch, lake, staging)
-    assert sorted(r["id"] for r in read_lake(spark, lake).collect()) == [1, 2]
+    write_lake(rows, lake)
+    land_once(rows.where("id < 3"), lake, "a")
+    land_once(rows.where("id = 2"), lake, "b")
+    expected = _multiset(rows.union(rows.where("id < 3")).union(rows.where("id = 2")))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    original = module.write_marker
+    stops = {"overwrite": ("_write", stop), "mark": ("write_marker", lambda s, prefix, value: stop() if "/folded/" in prefix else original(s, prefix, value))}
+    if stop_at:
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(module, *stops[stop_at])
+            fold_landed(spark, lake)
+    fold_landed(spark, lake)
+    fold_landed(spark, lake)
+    assert _multiset(read_lake(spark, lake)) == expected
+    assert _multiset(spark.read.parquet(lake).select(rows.columns)) == expected

@@ -104,16 +104,42 @@ def test_visit_copies_count_once_as_the_earliest(spark, tmp_path):
     rows = {r["event_id"]: (r["ingest_time"], r["duration"]) for r in visits.read_deduplicated(spark, out).collect()}
     assert rows == {1: (_at(5), 700), 2: (_at(31), 20), 3: (_at(1200), 5)}
 
-    topic, cp2 = str(tmp_path / "long"), str(tmp_path / "cp2")
-    visits.route_long_last_actions(spark, str(folder), topic, cp2, 600, max_files_per_trigger=1)
+    topic = str(tmp_path / "long")
+    visits.route_long_last_actions(spark, out, topic, 600)
     assert [r["event_id"] for r in visits.read_long_last_actions(spark, topic).collect()] == [1]
 
-    late, cp3 = str(tmp_path / "late"), str(tmp_path / "cp3")
-    visits.report_late_visits(spark, str(folder), late, cp3, max_files_per_trigger=1)
+    late = str(tmp_path / "late")
+    visits.report_late_visits(spark, out, late)
     assert [(r["event_id"], r["delay_us"]) for r in visits.read_late_visits(spark, late).collect()] == [
         (3, 1_200_000_000)]
 
 
+def test_an_earlier_copy_read_later_corrects_all_reports(spark, tmp_path):
+    folder = tmp_path / "visits"
+    # made-up visit messages: the earlier copies of events 1 and 2 come second
+    _visit_file(folder, "a.parquet", [
+        (1, _at(0), _at(900), "v1", "Home", 700), (2, _at(0), _at(9), "v2", "Cart", 10), (3, _at(5), _at(9), "v3", "Cart", 4)])
+    out, cp = str(tmp_path / "dedup"), str(tmp_path / "cp")
+    places = {name: str(tmp_path / name) for name in ("long", "late", "stats")}
+
+    def reports():
+        visits.route_long_last_actions(spark, out, places["long"], 600)
+        visits.report_late_visits(spark, out, places["late"])
+        visits.maintain_visit_stats(spark, out, places["stats"])
+        return ([r["event_id"] for r in visits.read_long_last_actions(spark, places["long"]).collect()],
+                [r["event_id"] for r in visits.read_late_visits(spark, places["late"]).collect()],
+                {r["last_action"]: r["duration"] for r in visits.read_visit_stats(spark, places["stats"]).collect()})
+
+    visits.deduplicate_visits(spark, str(folder), out, cp)
+    assert reports() == reports() == ([1], [1], {"Home": 700, "Cart": 14})
+    _visit_file(folder, "b.parquet", [(1, _at(0), _at(5), "v1", "Home", 30), (2, _at(0), _at(8), "v2", "Cart", 800), (3, _at(5), _at(10), "v3", "Cart", 5)])
+    visits.deduplicate_visits(spark, str(folder), out, cp)
+    assert reports() == ([2], [], {"Home": 30, "Cart": 804})
+    visits.compact_visits(spark, out)
+    rows = {r["event_id"]: (r["ingest_time"], r["duration"]) for r in visits.read_deduplicated(spark, out).collect()}
+    assert rows == {1: (_at(5), 30), 2: (_at(8), 800), 3: (_at(9), 4)}
+
+
 def test_visit_stats_intervals_are_aligned_to_midnight(spark, tmp_path):
     folder = tmp_path / "visits"
     day = dt.datetime(2024, 3, 1)
@@ -124,8 +150,9 @@ def test_visit_stats_intervals_are_aligned_to_midnight(spark, tmp_path):
         (3, day + dt.timedelta(minutes=13), day + dt.timedelta(minutes=14), "v", "Home", None),
         (4, day + dt.timedelta(minutes=14), day + dt.timedelta(minutes=15), "v", None, -3),
     ])
-    out, cp = str(tmp_path / "stats"), str(tmp_path / "cp")
-    visits.maintain_visit_stats(spark, str(folder), out, cp, dt.timedelta(minutes=7))
+    events, out = str(tmp_path / "events"), str(tmp_path / "stats")
+    visits.deduplicate_visits(spark, str(folder), events, str(tmp_path / "cp"))
+    visits.maintain_visit_stats(spark, events, out, dt.timedelta(minutes=7))
     got = sorted((r["interval_timestamp"], r["last_action"] or "", r["duration"])
                  for r in visits.read_visit_stats(spark, out).collect())
     assert got == [
@@ -179,7 +206,7 @@ def test_compacting_the_live_summary_mid_stream_changes_nothing(spark, tiny, tmp
     assert spark_rows(stock.read_stock_summary(spark, out)) == expected
 
 
-def test_compacting_visit_stats_keeps_the_sums(spark, tmp_path):
+def test_compacting_visits_keeps_the_statistics(spark, tmp_path):
     folder = tmp_path / "visits"
     day = dt.datetime(2024, 3, 1)
     # made-up messages in two files, the second adding to an interval of the first
@@ -191,14 +218,12 @@ def test_compacting_visit_stats_keeps_the_sums(spark, tmp_path):
         (3, day + dt.timedelta(minutes=1, seconds=10), day + dt.timedelta(minutes=9), "w", "Home", 7),
         (4, day + dt.timedelta(minutes=3), day + dt.timedelta(minutes=9), "w", "Cart", None),
     ])
-    out, cp = str(tmp_path / "stats"), str(tmp_path / "cp")
-    visits.maintain_visit_stats(spark, str(folder), out, cp, max_files_per_trigger=1, max_batches=1)
-    visits.compact_visit_stats(spark, out)
-    visits.maintain_visit_stats(spark, str(folder), out, cp, max_files_per_trigger=1)
-    before = sorted((r["interval_timestamp"], r["last_action"], r["duration"])
-                    for r in visits.read_visit_stats(spark, out).collect())
-    assert before == [(day + dt.timedelta(minutes=1), "Home", 12), (day + dt.timedelta(minutes=3), "Cart", None)]
-    visits.compact_visit_stats(spark, out)
-    after = sorted((r["interval_timestamp"], r["last_action"], r["duration"])
-                   for r in visits.read_visit_stats(spark, out).collect())
-    assert after == before
+    events, out, cp = str(tmp_path / "events"), str(tmp_path / "stats"), str(tmp_path / "cp")
+    visits.deduplicate_visits(spark, str(folder), events, cp, max_files_per_trigger=1, max_batches=1)
+    visits.compact_visits(spark, events)
+    visits.maintain_visit_stats(spark, events, out)
+    visits.deduplicate_visits(spark, str(folder), events, cp, max_files_per_trigger=1)
+    visits.compact_visits(spark, events)
+    visits.maintain_visit_stats(spark, events, out)
+    found = sorted((r["interval_timestamp"], r["last_action"], r["duration"]) for r in visits.read_visit_stats(spark, out).collect())
+    assert found == [(day + dt.timedelta(minutes=1), "Home", 12), (day + dt.timedelta(minutes=3), "Cart", None)]
