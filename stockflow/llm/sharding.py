@@ -35,8 +35,10 @@ class _Piece:
 
 def ring_owners(spark: SparkSession, shards: int, virtual_nodes: int, cells: int) -> list[int]:
     """For every cell the shard of the first virtual node clockwise from it."""
-    position = F.pmod(F.xxhash64(F.lit("node"), F.col("id")), F.lit(cells))
-    nodes = spark.range(shards * virtual_nodes).select(position.alias("cell"), (F.col("id") % shards).alias("shard"))
+    # A node's place depends on its shard and copy number alone, so that one
+    # more shard leaves all other nodes where they are.
+    nodes = spark.range(shards * virtual_nodes).select(F.floor(F.col("id") / virtual_nodes).alias("shard"), (F.col("id") % virtual_nodes).alias("copy"))
+    nodes = nodes.withColumn("cell", F.pmod(F.xxhash64(F.lit("node"), "shard", "copy"), F.lit(cells)))
     # At equal positions the lowest shard number owns the cell.
     owner_at = {row["cell"]: row["shard"] for row in nodes.groupBy("cell").agg(F.min("shard").alias("shard")).collect()}
     owners, last = [0] * cells, owner_at[min(owner_at)]

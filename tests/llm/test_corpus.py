@@ -80,6 +80,14 @@ def test_one_key_of_all_rows_is_spread(spark):
     assert sorted(row["count"] for row in counts) == [25, 25, 25, 25]
 
 
+def test_one_more_shard_moves_few_rows(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"))
+    before = {row["doc_id"]: row["shard"] for row in sharding.assign_shards(rows, 40).collect()}
+    after = {row["doc_id"]: row["shard"] for row in sharding.assign_shards(rows, 41).collect()}
+    moved = sum(before[key] != after[key] for key in before) / len(before)
+    assert moved < 0.1
+
+
 def test_benchmark_passages_are_found(spark, documents, empty):
     item = " ".join(made_up_texts()[43].split()[:30])
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, " ".join(f"w{n}" for n in range(20)))], "item_id long, text string")
