@@ -173,21 +173,33 @@ class CountTree:
 
 
 def _search_groups(rule: Rule):
-    """Pairs of different components within each run of rows of one shingle."""
+    """Pairs of different components within each run of rows of one shingle.
 
-    def pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, early: np.ndarray, points: np.ndarray) -> np.ndarray:
+    Two sets meet at a shingle that is early in the smaller one. A pair that
+    meets at several is reported at the least one only.
+    """
+
+    def pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, early: np.ndarray, points: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
         found = [np.zeros((0, 2), np.int64)]
         tree = CountTree(points, sizes)
         # The largest component needs no search of its own: its partners search.
         names, counts = np.unique(parts, return_counts=True)
         for number in np.flatnonzero(parts != names[counts.argmax()]):
             near = tree.search(points[number], int(sizes[number]), rule)
-            # The smaller set of a linked pair has the shingle early in some run.
             meets = early[near] & (sizes[near] <= sizes[number]) | early[number] & (sizes[near] >= sizes[number])
-            near = near[(parts[near] != parts[number]) & meets]
+            near = near[(parts[near] != parts[number]) & meets].tolist()
+            near = np.array([other for other in near if not met_before(before, sizes, number, other)], np.int64)
             found.append(np.stack([np.maximum(ids[near], ids[number]), np.minimum(ids[near], ids[number])], axis=1))
         return np.concatenate(found)
 
+    def met_before(before: list[np.ndarray], sizes: np.ndarray, one: int, other: int) -> bool:
+        """Whether two sets meet at a lesser shingle; those listed are doubled,
+        plus one where they are early."""
+        if sizes[one] > sizes[other]:
+            one, other = other, one
+        shared = [(before[small][before[small] % 2 == 1] // 2, before[large] // 2) for small, large in ((one, other), (other, one))]
+        return any(len(np.intersect1d(*both, assume_unique=True)) for both in shared[:1 + (sizes[one] == sizes[other])])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
         for batch in itertools.chain(batches, [None]):
@@ -199,6 +211,9 @@ def _search_groups(rule: Rule):
             ends = cuts[1:] if batch is None else cuts[1:-1]
             columns = [table[name].to_numpy() for name in ("set_id", "component", "n_shingles", "early")]
             columns.append(count_points(table["counts"], columns[2]))
+            lists = table["before"].combine_chunks()
+            list_at, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            columns.append([values[a:b] for a, b in zip(list_at[:-1].tolist(), list_at[1:].tolist())])
             found = [pairs(*(column[a:b] for column in columns)) for a, b in zip(cuts, ends) if b - a > 1]
             rest = table.slice(int(ends[-1])) if len(ends) else table
             if found:
@@ -271,7 +286,10 @@ def group_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("shingle")
     meetings = materialize(placed.join(apart, "shingle").select("shingle", "set_id", "early", "component"), "meetings")
-    searched = meetings.join(nodes.select("set_id", "n_shingles", "counts"), "set_id")
+    # A set takes along only the lesser shingles at which it is searched as well.
+    places = meetings.groupBy("set_id").agg(F.collect_set(F.col("shingle") * 2 + F.col("early").cast("long")).alias("places"))
+    searched = meetings.join(places, "set_id").join(nodes.select("set_id", "n_shingles", "counts"), "set_id")
+    searched = searched.withColumn("before", F.filter("places", lambda place: place < F.col("shingle") * 2)).drop("places")
     searched = searched.repartition("shingle").sortWithinPartitions("shingle")
     more = materialize(searched.mapInArrow(_search_groups(rule), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
     links = near.union(_verified(more, documents, examples, rule))
