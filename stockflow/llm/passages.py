@@ -3,10 +3,10 @@
 Candidates are found through anchors: positions that equal passages choose
 alike (``anchors``). Only anchors whose bytes recur are looked at further,
 each with its surroundings, in which every passage that it stands for lies.
-Suffixes of the surroundings are put in order; in a run of suffixes that agree
-on a passage's length, the previous and next positions are the earlier and
-later matches (the longest-previous-factor array, cut off at that length). A
-passage with either is repeated, and its bytes are removed.
+Hashes decide surroundings and runs of passages that recur whole. Only for the
+rest are suffixes put in order: those that agree on a passage's length and are
+neighbours there match. All copies are removed, the first included. A null text
+counts as empty.
 
 Tasks learn which anchors recur through bit tables of a fixed size. They may
 let some others through, which costs time but never changes the result.
