@@ -107,22 +107,21 @@ def _cut_surroundings(recurring, examples):
     return cut
 
 
-def suffix_classes(data: np.ndarray, length: int) -> np.ndarray:
-    """For every position the rank of its suffix among all, by the first
-    ``length`` bytes. Built by prefix doubling; suffixes that agree on
-    ``length`` bytes share a rank. Bytes after the end count as 0."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = np.zeros(len(data), np.uint64)
-    for step in range(8):
-        key = key << np.uint64(8) | padded[step:len(data) + step]
-    rank, depth = np.unique(key, return_inverse=True)[1].astype(np.uint64), 8
-    while depth < length:
-        ahead = min(depth, length - depth)
-        later = np.zeros(len(data), np.uint64)
-        later[:-ahead] = rank[ahead:] + np.uint64(1)
-        rank = np.unique(rank << np.uint64(32) | later, return_inverse=True)[1].astype(np.uint64)
-        depth += ahead
-    return rank
+def suffix_matches(data: np.ndarray, at: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which of the suffixes that begin at ``at`` share PASSAGE bytes with
+    another one of their group.
+
+    The suffixes are put in order of group and first PASSAGE bytes; one that
+    matches any other then also matches a neighbour.
+    """
+    keys = np.empty((len(at), PASSAGE + 8), np.uint8)
+    keys[:, :8] = group.astype(">u8").view(np.uint8).reshape(-1, 8)
+    keys[:, 8:] = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)[at]
+    order = np.argsort(keys.view(f"S{PASSAGE + 8}").ravel())
+    as_before = (keys[order[1:]] == keys[order[:-1]]).all(axis=1)
+    matched = np.zeros(len(at), bool)
+    matched[order[1:][as_before]] = matched[order[:-1][as_before]] = True
+    return matched
 
 
 def repeated_starts(grams: np.ndarray, lows: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,21 +157,11 @@ def repeated_starts(grams: np.ndarray, lows: np.ndarray, around: list[bytes]) ->
         compared = own[~sure | partner & np.isin(shared, shared[~sure])]
         unsure.append(np.stack([compared, low[compared], high[compared]]))
     owner, low, high = np.concatenate(unsure, axis=1)
-    # Copy the bytes of the unsure runs one after another and order their suffixes.
-    sizes = high - low + PASSAGE
-    begins = np.cumsum(sizes) - sizes
-    rank = suffix_classes(data[np.repeat(anchor[owner] + low - begins, sizes) + np.arange(sizes.sum())], PASSAGE)
-    usable = high - low + 1
-    entry = np.repeat(np.arange(len(owner)), usable)
-    inner = np.arange(len(entry)) - np.repeat(np.cumsum(usable) - usable, usable)
-    start, suffix, whose = low[entry] + inner, rank[begins[entry] + inner], group[owner[entry]]
-    order = np.lexsort((suffix, start, whose))
-    as_before = np.ones(max(len(order) - 1, 0), bool)
-    for column in (suffix, start, whose):
-        as_before &= column[order][1:] == column[order][:-1]
-    earlier, later = np.concatenate([[False], as_before])[:len(order)], np.concatenate([as_before, [False]])[:len(order)]
-    matched = order[earlier | later]
-    found.append(np.stack([owner[entry[matched]], start[matched], start[matched]]))
+    for start in range(GRAM - PASSAGE, 1):
+        own = owner[(low <= start) & (start <= high)]
+        if len(own) > 1:
+            own = own[suffix_matches(data, anchor[own] + start, group[own])]
+            found.append(np.stack([own, np.full(len(own), start), np.full(len(own), start)]))
     return tuple(np.concatenate(found, axis=1))
 
 
