@@ -10,6 +10,7 @@ the same however often it is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.plans import aggregate, upload
 from stockflow.sources.lake import read_lake
@@ -24,21 +25,25 @@ def _all_warehouses(source: DataFrame) -> DataFrame:
     return source.select("warehouse_id").distinct()
 
 
-def upload_stock_to_new_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Upload every warehouse from 2024-04-30 to 2024-12-31 (last day at
-    midnight only) into a new lake; return the lake's rows."""
+def _upload_all(spark: SparkSession, folder: str, whole_days: bool) -> DataFrame:
+    """The lake after uploading every warehouse; the row count of each
+    warehouse's slice is written beside it, in ``<lake>-slices``."""
     source = read_stock_entries(spark, folder)
     lake = fresh_path(spark, "lake")
-    upload.upload_stock(source, UPLOAD_START, UPLOAD_END, _all_warehouses(source), lake)
+    result = upload.upload_stock(source, UPLOAD_START, UPLOAD_END, _all_warehouses(source), lake, whole_days=whole_days)
+    result.slice_counts.write.parquet(f"{lake}-slices")
     return read_lake(spark, lake)
 
 
+def upload_stock_to_new_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload every warehouse from 2024-04-30 to 2024-12-31 (last day at
+    midnight only) into a new lake; return the lake's rows."""
+    return _upload_all(spark, folder, whole_days=False)
+
+
 def upload_stock_whole_days_to_new_lake(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`upload_stock_to_new_lake`, taking the last day whole."""
-    source = read_stock_entries(spark, folder)
-    lake = fresh_path(spark, "lake")
-    upload.upload_stock(source, UPLOAD_START, UPLOAD_END, _all_warehouses(source), lake, whole_days=True)
-    return read_lake(spark, lake)
+    return _upload_all(spark, folder, whole_days=True)
 
 
 def upload_stock_requests_to_new_lake(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,15 +53,32 @@ def upload_stock_requests_to_new_lake(spark: SparkSession, folder: str) -> DataF
     return materialize(report, "request-report")
 
 
+def check_stock_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort the source rows for an upload: those that break a column rule go
+    to a quarantine, the others to the table that the upload may read. Returns
+    (id, rule) for every rule broken in the quarantine."""
+    quarantine = fresh_path(spark, "quarantine")
+    materialize(upload.quarantine_invalid_rows(read_stock_entries(spark, folder), quarantine), "checked-entries")
+    return spark.read.parquet(quarantine).select("id", F.explode("rules").alias("rule"))
+
+
+def check_upload_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold failing requests back from the upload; return (req_id, reason)."""
+    return upload.hold_failing_requests(read_stock_entries(spark, folder), read_upload_requests(spark, folder))[1]
+
+
 def aggregate_landed_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise the landed lake and publish to a new central table; return
-    every summary row."""
+    every summary row. The lake's row count is written beside the central
+    table, in ``<central>-lake-rows``."""
+    central = fresh_path(spark, "central")
     result = aggregate.aggregate_stock(
         spark,
         table_path(folder, "landed_stock"),
-        fresh_path(spark, "central"),
+        central,
         fresh_path(spark, "central-rejects"),
     )
+    spark.createDataFrame([(result.lake_rows,)], "lake_rows long").write.parquet(f"{central}-lake-rows")
     return result.summary
 
 

@@ -12,22 +12,24 @@ import duckdb
 
 from stockflow import schemas
 
-# The golden fixture: ten made-up stock rows whose results are worked out by
-# hand (row 8 is past midnight on the last day, row 9 is outside the range
-# and row 10 belongs to another warehouse).
+# The golden fixture: made-up stock rows whose results are worked out by hand.
+# Uploads take 14 to 17 March for the listed warehouses: row 9 is past midnight
+# on the last day, row 10 lies before the first and row 11 belongs elsewhere.
 GOLDEN_ROWS = [
-    (1, "2021-06-01 00:00:00", "NewYork", "Calculator", 40, 10, 5, "14.99"),
-    (2, "2021-06-01 00:00:00", "London", "Calculator", 20, 0, 19, "14.99"),
-    (3, "2021-06-01 00:00:00", "LosAngeles", "Calculator", 0, 30, 10, "15.49"),
-    (4, "2021-06-01 00:00:00", "London", "Folders", 99, 49, 0, "1.00"),
-    (5, "2021-06-02 00:00:00", "NewYork", "Notebook", 5, 0, 8, "2.50"),
-    (6, "2021-06-02 00:00:00", "London", "Notebook", 10, 2, 12, "2.50"),
-    (7, "2021-06-03 00:00:00", "London", "Scissors", 7, 3, 4, "7.99"),
-    (8, "2021-06-03 09:30:00", "London", "Scissors", 1, 1, 0, "7.99"),
-    (9, "2021-06-04 00:00:00", "NewYork", "Folders", 3, 3, 3, "1.00"),
-    (10, "2021-06-02 00:00:00", "Tokyo", "Folders", 8, 1, 2, "1.00"),
+    (1, "2023-03-14 00:00:00", "Dock 4", "Rope", 120, 0, 35, "2.40"),
+    (2, "2023-03-14 00:00:00", "Hillside", "Valve", 6, 14, 2, "31.05"),
+    (3, "2023-03-15 00:00:00", "Dock 4", "Rope", 85, 60, 10, "2.40"),
+    (4, "2023-03-15 00:00:00", "Hillside", "Rope", 12, 0, 12, "2.65"),
+    (5, "2023-03-15 00:00:00", "Mill Lane", "Rope", 3, 0, 4, "2.50"),
+    (6, "2023-03-15 00:00:00", "Mill Lane", "Paint", 9, 5, 1, "18.20"),
+    (7, "2023-03-16 00:00:00", "Hillside", "Valve", 18, 0, 25, "31.05"),
+    (8, "2023-03-17 00:00:00", "Dock 4", "Paint", 0, 44, 4, "17.95"),
+    (9, "2023-03-17 14:05:00", "Mill Lane", "Paint", 13, 0, 3, "18.20"),
+    (10, "2023-03-13 00:00:00", "Hillside", "Valve", 6, 0, 0, "31.05"),
+    (11, "2023-03-16 00:00:00", "Annex", "Rope", 70, 0, 20, "2.40"),
 ]
-GOLDEN_WAREHOUSES = ["London", "LosAngeles", "NewYork"]
+GOLDEN_WAREHOUSES = ["Dock 4", "Hillside", "Mill Lane"]
+GOLDEN_DAYS = ("2023-03-14", "2023-03-17")
 
 
 def stock_rows(spark, rows):

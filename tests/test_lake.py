@@ -4,9 +4,10 @@ appends."""
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import stock_rows
+from helpers import GOLDEN_ROWS, stock_rows
 from stockflow import schemas
 from stockflow.operators.summary import stock_summary, stock_summary_day_range
+from stockflow.plans.upload import upload_new_rows
 from stockflow.sources.lake import (
     compact_lake,
     dedupe_lake,
@@ -114,3 +115,14 @@ def test_folding_landed_batches_survives_a_stop(spark, tmp_path, monkeypatch, st
     fold_landed(spark, lake)
     assert _multiset(read_lake(spark, lake)) == expected
     assert _multiset(spark.read.parquet(lake).select(rows.columns)) == expected
+
+
+def test_new_rows_of_a_stopped_upload_are_not_lost(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    source = stock_rows(spark, GOLDEN_ROWS)
+    write_lake(to_lake_rows(source.where("id <= 4")), lake)
+    # A stopped run left its highest rows behind, without a commit.
+    write_lake(to_lake_rows(source.where("id >= 10")), f"{lake}-landed/rows/batch=new-rows-stopped")
+    assert sorted(r["id"] for r in upload_new_rows(spark, source, lake).collect()) == list(range(5, 12))
+    assert sorted(r["id"] for r in read_lake(spark, lake).collect()) == list(range(1, 12))
+    assert upload_new_rows(spark, source, lake).count() == 0
