@@ -70,6 +70,24 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     assert partition_file_counts(spark, lake).agg(F.max("files")).first()[0] == 1
 
 
+def test_directories_get_one_file_each_however_many_rows_share_a_shuffle_partition(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    rows = spark.range(0, 20_000, 1, 8).selectExpr(
+        "id", "sha1(string(id)) item_name", "1 opening_stock", "2 receipts", "0 issues", "CAST(1 AS DECIMAL(10,2)) unit_value",
+        "date_add(DATE'2021-06-01', CAST(id % 5 AS INT)) stock_date", "CAST(id % 3 AS STRING) warehouse_id")
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert write_lake(rows, lake) == 20_000
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    counts = partition_file_counts(spark, lake)
+    assert (counts.count(), counts.agg(F.max("files")).first()[0]) == (15, 1)
+
+
 def test_dedupe_rewrites_only_repeated_partitions(spark, tmp_path):
     lake = str(tmp_path / "lake")
     rows = to_lake_rows(stock_rows(spark, ROWS))
