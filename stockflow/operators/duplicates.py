@@ -2,10 +2,11 @@
 spelling variants.
 
 Everything here is a grouped aggregate. Where one row of a group must be
-picked (the earliest copy, the latest central row), ``min_by``/``max_by`` over
-the group does it with partial aggregation, so a group holding a third of all
-rows is combined inside each scan task before the shuffle and never gathered
-into one task.
+picked (the latest central row), ``max_by`` over the group does it with
+partial aggregation, so a group holding a third of all rows is combined inside
+each scan task before the shuffle and never gathered into one task. Source
+rows seldom repeat, so they are shuffled once and grouped afterwards, in tasks
+of bounded size; a large group passes through its task without being held.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import day_key
 from stockflow.functions.text import item_key, warehouse_key
+from stockflow.operators.grouping import gather_groups
 
 _SOURCE_VALUE_COLUMNS = ["opening_stock", "receipts", "issues", "unit_value"]
 
@@ -123,10 +125,11 @@ FROM c WINDOW w AS (PARTITION BY item_name ORDER BY stock_date)
 def duplicate_stock_keys(source: DataFrame) -> DataFrame:
     """Day-warehouse-item keys held by two or more source rows, with the
     number of distinct quantity/price versions and the id range."""
+    keys = ["stock_date", "warehouse_id", "item_name"]
     rows = source.withColumn("stock_date", day_key("stock_date"))
     version = F.struct(*_SOURCE_VALUE_COLUMNS)
     return (
-        rows.groupBy("stock_date", "warehouse_id", "item_name")
+        rows.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct(version).alias("versions"),
@@ -142,7 +145,8 @@ def dedupe_stock_entries(source: DataFrame) -> DataFrame:
     column but the id, the row with the lowest id."""
     value_columns = [c for c in source.columns if c != "id"]
     return (
-        source.groupBy(*value_columns)
+        gather_groups(source, *value_columns)
+        .groupBy(*value_columns)
         .agg(F.min("id").alias("id"))
         .select("id", *value_columns)
     )

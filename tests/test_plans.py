@@ -3,8 +3,15 @@ prune partitions."""
 
 import re
 
+import pytest
+
+from helpers import GOLDEN_ROWS, stock_rows
 from stockflow.functions.columns import in_date_range
-from stockflow.operators.summary import stock_summary, stock_summary_day_range
+from stockflow.operators.duplicates import dedupe_stock_entries
+from stockflow.operators.summary import (
+    stock_summary,
+    stock_summary_day_range,
+)
 from stockflow.sources.lake import read_lake
 from stockflow.sources.tables import read_stock_entries, table_path
 
@@ -44,3 +51,12 @@ def test_day_range_prunes_lake_partitions(spark, tiny, tmp_path, capsys):
     plan = _plan(stock_summary_day_range(read_lake(spark, lake), "2024-01-03", "2024-01-04"), capsys)
     filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
     assert "stock_date" in filters
+
+
+@pytest.mark.parametrize("query, shuffles", [
+    (dedupe_stock_entries, 1)])
+def test_rows_of_small_groups_are_shuffled_before_they_are_grouped(spark, capsys, query, shuffles):
+    plan = _plan(query(stock_rows(spark, GOLDEN_ROWS)), capsys)
+    nodes = [line.split(" ", 1)[1].strip() for line in plan.splitlines() if re.match(r"^\(\d+\) ", line)]
+    assert nodes.count("Exchange") == shuffles
+    assert nodes.index("Exchange") < nodes.index("HashAggregate")
