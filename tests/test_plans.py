@@ -12,6 +12,7 @@ from stockflow.operators.summary import (
     stock_summary,
     stock_summary_by_warehouse,
     stock_summary_day_range,
+    warehouse_daily_totals,
 )
 from stockflow.sources.lake import read_lake
 from stockflow.sources.tables import read_stock_entries, table_path
@@ -55,7 +56,7 @@ def test_day_range_prunes_lake_partitions(spark, tiny, tmp_path, capsys):
 
 
 @pytest.mark.parametrize("query, shuffles", [
-    (dedupe_stock_entries, 1), (stock_summary_by_warehouse, 1)])
+    (dedupe_stock_entries, 1), (stock_summary_by_warehouse, 1), (warehouse_daily_totals, 2)])
 def test_rows_of_small_groups_are_shuffled_before_they_are_grouped(spark, capsys, query, shuffles):
     plan = _plan(query(stock_rows(spark, GOLDEN_ROWS)), capsys)
     nodes = [line.split(" ", 1)[1].strip() for line in plan.splitlines() if re.match(r"^\(\d+\) ", line)]
