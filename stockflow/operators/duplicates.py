@@ -126,7 +126,7 @@ def duplicate_stock_keys(source: DataFrame) -> DataFrame:
     """Day-warehouse-item keys held by two or more source rows, with the
     number of distinct quantity/price versions and the id range."""
     keys = ["stock_date", "warehouse_id", "item_name"]
-    rows = source.withColumn("stock_date", day_key("stock_date"))
+    rows = gather_groups(source.withColumn("stock_date", day_key("stock_date")), *keys)
     version = F.struct(*_SOURCE_VALUE_COLUMNS)
     return (
         rows.groupBy(*keys)

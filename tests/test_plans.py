@@ -7,7 +7,7 @@ import pytest
 
 from helpers import GOLDEN_ROWS, stock_rows
 from stockflow.functions.columns import in_date_range
-from stockflow.operators.duplicates import dedupe_stock_entries
+from stockflow.operators.duplicates import dedupe_stock_entries, duplicate_stock_keys
 from stockflow.operators.summary import (
     stock_summary,
     stock_summary_by_warehouse,
@@ -56,7 +56,7 @@ def test_day_range_prunes_lake_partitions(spark, tiny, tmp_path, capsys):
 
 
 @pytest.mark.parametrize("query, shuffles", [
-    (dedupe_stock_entries, 1), (stock_summary_by_warehouse, 1), (warehouse_daily_totals, 2)])
+    (dedupe_stock_entries, 1), (duplicate_stock_keys, 1), (stock_summary_by_warehouse, 1), (warehouse_daily_totals, 2)])
 def test_rows_of_small_groups_are_shuffled_before_they_are_grouped(spark, capsys, query, shuffles):
     plan = _plan(query(stock_rows(spark, GOLDEN_ROWS)), capsys)
     nodes = [line.split(" ", 1)[1].strip() for line in plan.splitlines() if re.match(r"^\(\d+\) ", line)]
