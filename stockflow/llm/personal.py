@@ -25,8 +25,7 @@ from stockflow.llm.tables import read_documents
 from stockflow.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-# Bounds on what the trees learn from, and the precision asked of added spans.
-TRAINING_SPANS = 20_000
+# The precision asked of added spans, and the fewest examples to learn from.
 LEAST_PRECISION = 0.95
 LEAST_EXAMPLES = 20
 CONTEXT = 24
@@ -139,22 +138,23 @@ def learn_spans(spans: DataFrame) -> tuple[GBTClassificationModel, float] | None
     """Fit the trees on proposals with a known check (features, base) and find
     the least score that reaches LEAST_PRECISION on the held-out quarter.
 
-    At most about TRAINING_SPANS examples are used. None if there are too few
-    examples of either kind to learn from, or no score is precise enough.
+    All examples count: equal ones are one row, weighted by their number. None
+    if there are too few examples of either kind to learn from, or no score is
+    precise enough.
     """
     known = spans.where("base >= 0").select(F.col("base").cast("double").alias("label"), "features", F.xxhash64("row", "kind", "start").alias("draw"))
-    counts = {row["label"]: row["n"] for row in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    held_out = (F.pmod(F.shiftright("draw", 24), F.lit(4)) == 0).alias("held_out")
+    grouped = known.groupBy("label", "features", held_out).agg(F.count("*").cast("double").alias("weight"))
+    examples = materialize(grouped.withColumn("features", array_to_vector("features")), "span-examples")
+    counts = {row["label"]: row["n"] for row in examples.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < LEAST_EXAMPLES:
         return None
-    share = min(1.0, TRAINING_SPANS / sum(counts.values()))
-    sample = materialize(known.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000).select(
-        "label", array_to_vector("features").alias("features"), (F.pmod(F.shiftright("draw", 24), F.lit(4)) == 0).alias("held_out")), "span-examples")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.where("not held_out"))
-    scored = model.transform(sample.where("held_out")).select("label", vector_to_array("probability")[1].alias("score"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight").fit(examples.where("not held_out"))
+    scored = model.transform(examples.where("held_out")).select("label", "weight", vector_to_array("probability")[1].alias("score"))
     right = total = 0
     least = None
     # Scores stay as they are: a rounded one could exceed all that it stands for.
-    for row in scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
+    for row in scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("score")).collect():
         right, total = right + row["right"], total + row["n"]
         if right >= LEAST_PRECISION * total:
             least = row["score"]

@@ -165,6 +165,14 @@ def test_personal_data_handles_all_rows(documents, empty):
     assert personal.find_personal_data(empty).count() == 0
 
 
+def test_every_example_counts_when_spans_are_learnt(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(personal, "materialize", lambda df, name: kept.append(df) or df)
+    spans = spark.range(30_000).selectExpr("id row", "0 kind", "0 start", "CAST(id % 2 AS INT) base", "array(CAST(id % 4 AS DOUBLE)) features")
+    assert personal.learn_spans(spans) is not None
+    assert kept[0].selectExpr("sum(weight)").first()[0] == 30_000
+
+
 def test_personal_data_in_other_formats_is_added(spark):
     # All addresses and numbers are made up for the test.
     known = [f"user{n}@example.org, +49 30 {5550000 + n}, 4000 0000 0000 {1000 + 10 * n + (n % 3)}" for n in range(200)]
