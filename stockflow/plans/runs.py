@@ -3,8 +3,8 @@
 Each function runs a job against the tables of ``folder`` (read-only) and
 writes its lake or central table into a new folder under the session's
 shared work folder (``spark.checkpoint.dir``). It returns what the job
-produced, read back from what was written, so the returned DataFrame stays
-the same however often it is collected.
+produced, read back from a table that the job wrote, so the returned
+DataFrame stays the same however often it is collected.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.plans import aggregate, upload
-from stockflow.sources.lake import read_lake
 from stockflow.sources.tables import read_stock_entries, read_upload_requests, table_path
 from stockflow.session import fresh_path, materialize
 
@@ -26,18 +25,18 @@ def _all_warehouses(source: DataFrame) -> DataFrame:
 
 
 def _upload_all(spark: SparkSession, folder: str, whole_days: bool) -> DataFrame:
-    """The lake after uploading every warehouse; the row count of each
-    warehouse's slice is written beside it, in ``<lake>-slices``."""
+    """The rows that uploading every warehouse appended to a new lake; the row
+    count of each warehouse's slice is written beside it, in ``<lake>-slices``."""
     source = read_stock_entries(spark, folder)
     lake = fresh_path(spark, "lake")
     result = upload.upload_stock(source, UPLOAD_START, UPLOAD_END, _all_warehouses(source), lake, whole_days=whole_days)
     result.slice_counts.write.parquet(f"{lake}-slices")
-    return read_lake(spark, lake)
+    return result.rows
 
 
 def upload_stock_to_new_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Upload every warehouse from 2024-04-30 to 2024-12-31 (last day at
-    midnight only) into a new lake; return the lake's rows."""
+    midnight only) into a new lake; return the appended rows."""
     return _upload_all(spark, folder, whole_days=False)
 
 
