@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import spark_rows
+from helpers import spark_rows, stock_rows
 from stockflow import schemas
 from stockflow.operators.summary import stock_summary
 from stockflow.sources.lake import read_lake, to_lake_rows
@@ -79,6 +79,22 @@ def test_request_queue_restart_loads_each_request_once(spark, tiny, tmp_path):
     assert read_lake(spark, lake).count() == written
 
 
+def test_request_report_counts_the_rows_set_aside_for_the_lake(spark, tmp_path, monkeypatch):
+    day, original, read = dt.date(2024, 3, 1), stock.request_report, []
+    stock_rows(spark, [(n, "2024-03-01 00:00:00", "north", "Rope", 1, 0, 0, "1.00") for n in range(3)]).write.parquet(str(tmp_path / "source"))
+    spark.createDataFrame([(1, "north", day, day, dt.datetime(2024, 3, 2))], schemas.UPLOAD_REQUEST_SCHEMA).write.parquet(str(tmp_path / "requests"))
+
+    def report(requests, selected):
+        read.extend(selected.inputFiles())
+        return original(requests, selected)
+
+    monkeypatch.setattr(stock, "request_report", report)
+    source = spark.read.parquet(str(tmp_path / "source"))
+    stock.serve_upload_requests(spark, source, str(tmp_path / "requests"), *(str(tmp_path / name) for name in ("lake", "report", "checkpoint")))
+    assert read and not [file for file in read if "/source/" in file]
+    assert [row["rows_written"] for row in stock.read_request_report(spark, str(tmp_path / "report")).collect()] == [3]
+
+
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 
 
