@@ -14,6 +14,7 @@ from stockflow.operators.summary import (
     stock_summary_day_range,
     warehouse_daily_totals,
 )
+from stockflow.plans.upload import filter_warehouses
 from stockflow.sources.lake import read_lake
 from stockflow.sources.tables import read_stock_entries, table_path
 
@@ -62,3 +63,11 @@ def test_rows_of_small_groups_are_shuffled_before_they_are_grouped(spark, capsys
     nodes = [line.split(" ", 1)[1].strip() for line in plan.splitlines() if re.match(r"^\(\d+\) ", line)]
     assert nodes.count("Exchange") == shuffles
     assert nodes.index("Exchange") < nodes.index("HashAggregate")
+
+
+def test_choosing_warehouses_from_a_table_does_not_shuffle_the_source(spark, capsys):
+    source = stock_rows(spark, GOLDEN_ROWS)
+    chosen = filter_warehouses(source, source.where("id > 9").select("warehouse_id"))
+    plan = _plan(chosen, capsys)
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
+    assert sorted(r["id"] for r in chosen.collect()) == [2, 4, 7, 10, 11]
